@@ -4,87 +4,123 @@ A window with no PARTITION BY puts every row in one task.  These helpers give
 row positions and running totals over a global order while the rows stay
 spread over many tasks:
 
-1. range-partition the rows on the order columns (Spark samples the keys, so
-   partitions are balanced even when one value is very frequent, as long as
-   the order columns together are unique or nearly so),
-2. total each partition - a table with one row per partition, whose size is
-   the partition count we chose, so it is safe to broadcast,
-3. prefix-sum that small table for the offset of each partition,
-4. finish inside each partition.
+1. sample the order keys once and fix ``buckets - 1`` boundary keys as
+   literals (the sample is bounded by the bucket count, not by the data),
+2. give every row its bucket by comparing its key with the boundaries - a
+   pure expression, so every branch of a plan and every retry after a lost
+   executor assigns the same bucket,
+3. count each bucket - a table with one row per bucket - and prefix-sum it,
+4. finish with a window inside each bucket.
+
+Composite keys are compared as structs, so a frequent leading value still
+spreads over several buckets when the later key columns differ.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+SAMPLE_PER_BUCKET = 20
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
+def _buckets(df: DataFrame, buckets: int | None) -> int:
+    if buckets:
+        return buckets
+    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
-def _order_exprs(order):
-    return [F.col(c) if isinstance(c, str) else c for c in order]
 
+def _key(order: Sequence[str]) -> Column:
+    return F.struct(*[F.col(c) for c in order])
 
-def with_row_index(df: DataFrame, order, index_col: str = "row_index",
-                   partitions: int | None = None) -> DataFrame:
-    """Add the 0-based position of each row in the order given by ``order``.
 
-    ``order`` should be a total order (unique keys) for a repeatable result.
-    monotonically_increasing_id numbers the rows of a partition consecutively
-    in the order they leave the sort, so position = offset of the partition +
-    (id - first id of the partition).
-    """
-    n = _partitions(df, partitions)
-    exprs = _order_exprs(order)
-    tagged = (df.repartitionByRange(n, *exprs)
-              .sortWithinPartitions(*exprs)
-              .withColumn("_rl_pid", F.spark_partition_id())
-              .withColumn("_rl_mid", F.monotonically_increasing_id()))
-    sizes = tagged.groupBy("_rl_pid").agg(F.count(F.lit(1)).alias("_rl_n"), F.min("_rl_mid").alias("_rl_first"))
-    offsets = sizes.withColumn(
-        "_rl_offset",
-        F.coalesce(F.sum("_rl_n").over(Window.orderBy("_rl_pid").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)))
-    out = tagged.join(F.broadcast(offsets.select("_rl_pid", "_rl_first", "_rl_offset")), "_rl_pid")
-    return (out.withColumn(index_col, (F.col("_rl_offset") + F.col("_rl_mid") - F.col("_rl_first")).cast("long"))
-               .drop("_rl_pid", "_rl_mid", "_rl_first", "_rl_offset"))
-
-
-def with_running_totals(df: DataFrame, order, sums: dict[str, Column | str], group_cols=(),
-                        partitions: int | None = None) -> DataFrame:
+def _sort_key(row):
+    return tuple((v is not None, v) for v in row)
+
+
+def range_bounds(df: DataFrame, order: Sequence[str], buckets: int, n: int, seed: int = 17) -> list[tuple]:
+    """Up to ``buckets - 1`` increasing boundary keys from a sample of about 20 keys per bucket."""
+    if buckets <= 1 or n == 0:
+        return []
+    fraction = min(1.0, SAMPLE_PER_BUCKET * buckets / n)
+    limit = 2 * SAMPLE_PER_BUCKET * buckets
+    sample = [tuple(r) for r in df.select(*order).sample(False, fraction, seed).limit(limit).collect()]
+    sample.sort(key=_sort_key)
+    if not sample:
+        return []
+    bounds = []
+    for i in range(1, buckets):
+        b = sample[min(len(sample) - 1, (i * len(sample)) // buckets)]
+        if not bounds or _sort_key(b) > _sort_key(bounds[-1]):
+            bounds.append(b)
+    return bounds
+
+
+def bucket_expr(order: Sequence[str], bounds: list[tuple], types: Sequence) -> Column:
+    """Number of boundaries strictly below the row's key, by binary search over literal boundaries."""
+    key = _key(order)
+
+    def lit_key(b):
+        return F.struct(*[F.lit(v).cast(t).alias(c) for v, t, c in zip(b, types, order)])
+
+    def build(lo: int, hi: int) -> Column:
+        # Rows reaching this subtree have between lo and hi boundaries below them.
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(key <= lit_key(bounds[mid]), build(lo, mid)).otherwise(build(mid + 1, hi))
+
+    return build(0, len(bounds))
+
+
+def with_buckets(df: DataFrame, order: Sequence[str], buckets: int | None = None,
+                 out: str = "_rl_bucket") -> tuple[DataFrame, int]:
+    """Add a range bucket over ``order``; also return the row count."""
+    n = df.count()
+    bounds = range_bounds(df, order, _buckets(df, buckets), n)
+    types = [df.schema[c].dataType for c in order]
+    return df.withColumn(out, bucket_expr(order, bounds, types).cast("int")), n
+
+
+def with_row_index(df: DataFrame, order: Sequence[str], index_col: str = "row_index",
+                   buckets: int | None = None) -> DataFrame:
+    """Add the 0-based position of each row in the order given by ``order`` (a total order)."""
+    tagged, _ = with_buckets(df, list(order))
+    sizes = tagged.groupBy("_rl_bucket").agg(F.count(F.lit(1)).alias("_rl_n"))
+    # One row per bucket: the bucket count is ours, so the table is safe to broadcast.
+    offsets = sizes.select("_rl_bucket", F.coalesce(
+        F.sum("_rl_n").over(Window.partitionBy(F.lit(1)).orderBy("_rl_bucket")
+                            .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_rl_offset"))
+    local = Window.partitionBy("_rl_bucket").orderBy(*order)
+    ranked = tagged.withColumn("_rl_local", F.row_number().over(local))
+    out = ranked.join(F.broadcast(offsets), "_rl_bucket")
+    return (out.withColumn(index_col, (F.col("_rl_offset") + F.col("_rl_local") - 1).cast("long"))
+               .drop("_rl_bucket", "_rl_local", "_rl_offset"))
+
+
+def with_running_totals(df: DataFrame, order: Sequence[str], sums: dict[str, Column | str], group_cols=(),
+                        buckets: int | None = None) -> DataFrame:
     """Add running totals ``sums`` (name -> expression) over ``order``, restarting per ``group_cols``.
 
-    The total on a row includes the row itself.  Rows are range-partitioned on
-    (group_cols, order); each partition computes its own running sums in a
-    window partitioned by the partition number, and the totals of all earlier
-    partitions of the same group are added from a small broadcast table.
+    The total on a row includes the row itself.  Buckets are ranges of
+    (group_cols, order); each bucket computes its own running sums, and the
+    totals of all earlier buckets of the same group are added from a table
+    with at most one row per (bucket, group).
     """
-    n = _partitions(df, partitions)
     groups = list(group_cols)
-    exprs = [F.col(g) for g in groups] + _order_exprs(order)
     named = {k: (F.col(v) if isinstance(v, str) else v) for k, v in sums.items()}
-    base = df
-    for k, v in named.items():
-        base = base.withColumn(f"_rl_v_{k}", v)
-    tagged = base.repartitionByRange(n, *exprs).withColumn("_rl_pid", F.spark_partition_id())
-    local_w = (Window.partitionBy("_rl_pid", *groups).orderBy(*_order_exprs(order))
+    base = df.withColumns({f"_rl_v_{k}": v for k, v in named.items()})
+    tagged, _ = with_buckets(base, [*groups, *order])
+    local_w = (Window.partitionBy("_rl_bucket", *groups).orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    for k in named:
-        tagged = tagged.withColumn(f"_rl_local_{k}", F.sum(f"_rl_v_{k}").over(local_w))
-    totals = tagged.groupBy("_rl_pid", *groups).agg(*[F.sum(f"_rl_v_{k}").alias(f"_rl_tot_{k}") for k in named])
-    prior_w = (Window.partitionBy(*groups).orderBy("_rl_pid")
-               .rowsBetween(Window.unboundedPreceding, -1)) if groups else \
-        Window.orderBy("_rl_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_rl_pid", *groups, *[
+    tagged = tagged.withColumns({f"_rl_local_{k}": F.sum(f"_rl_v_{k}").over(local_w) for k in named})
+    totals = tagged.groupBy("_rl_bucket", *groups).agg(*[F.sum(f"_rl_v_{k}").alias(f"_rl_tot_{k}") for k in named])
+    prior_w = (Window.partitionBy(*groups) if groups else Window.partitionBy(F.lit(1))).orderBy("_rl_bucket") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_rl_bucket", *groups, *[
         F.coalesce(F.sum(f"_rl_tot_{k}").over(prior_w), F.lit(0)).alias(f"_rl_off_{k}") for k in named])
-    # Without groups the offsets table has one row per partition and is broadcast;
-    # with groups it has at most one row per (partition, group) and AQE decides.
-    out = tagged.join(F.broadcast(offsets) if not groups else offsets, ["_rl_pid", *groups])
-    for k in named:
-        out = out.withColumn(k, F.col(f"_rl_off_{k}") + F.col(f"_rl_local_{k}"))
-    drop = ["_rl_pid"] + [f"_rl_{p}_{k}" for k in named for p in ("v", "local", "off")]
-    return out.drop(*drop)
+    out = tagged.join(F.broadcast(offsets) if not groups else offsets, ["_rl_bucket", *groups])
+    out = out.withColumns({k: F.col(f"_rl_off_{k}") + F.col(f"_rl_local_{k}") for k in named})
+    return out.drop("_rl_bucket", *[f"_rl_{p}_{k}" for k in named for p in ("v", "local", "off")])

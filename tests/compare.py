@@ -29,7 +29,10 @@ def _norm(v):
             return None
         return v
     if hasattr(v, "tolist"):
-        return [_norm(x) for x in v.tolist()]
+        v = v.tolist()
+        if not isinstance(v, list):
+            return _norm(v)
+        return [_norm(x) for x in v]
     if isinstance(v, (list, tuple)):
         return [_norm(x) for x in v]
     try:
