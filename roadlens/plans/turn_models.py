@@ -227,7 +227,7 @@ def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_window_model(windows: DataFrame):
     train = ML.window_vectors(windows.filter(F.col("split") == "train"))
-    return ML.fit(ML.logistic("label", "weight"), train)
+    return ML.fit(ML.boosted_trees("label", "weight", iterations=20, depth=5), train)
 
 
 def score_windows(model, windows: DataFrame) -> DataFrame:
@@ -236,7 +236,7 @@ def score_windows(model, windows: DataFrame) -> DataFrame:
 
 
 def train_window_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores of the test windows from a weighted logistic regression on flattened train windows."""
+    """Scores of the test windows from weighted boosted trees (20 trees, depth 5) on flattened train windows."""
     windows = training_windows(_features(spark, data_dir).scaled)
     model = fit_window_model(windows)
     return score_windows(model, windows.filter(F.col("split") == "test"))
@@ -294,8 +294,13 @@ def train_turn_models(spark: SparkSession, feats: TurnFeatures, out_dir: str) ->
     trees = fit_trees(feats.scaled)
     windows = training_windows(feats.scaled)
     window_model = fit_window_model(windows)
-    t_scores = score_frames(trees, feats.scaled.filter(F.col("split") == "test"))
-    w_scores = score_windows(window_model, windows.filter(F.col("split") == "test"))
+    # Each model scores the test split once; the reports read the written scores.
+    score_frames(trees, feats.scaled.filter(F.col("split") == "test")).write.mode("overwrite").parquet(
+        f"{out_dir}/trees_scores")
+    score_windows(window_model, windows.filter(F.col("split") == "test")).write.mode("overwrite").parquet(
+        f"{out_dir}/window_scores")
+    t_scores = spark.read.parquet(f"{out_dir}/trees_scores")
+    w_scores = spark.read.parquet(f"{out_dir}/window_scores")
     t_rep, t_cm = _class_report(t_scores, "trees")
     w_rep, w_cm = _class_report(w_scores, "window")
     report = t_rep.unionByName(w_rep)
