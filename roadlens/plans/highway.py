@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from roadlens.functions.columns import one_hot
 from roadlens.operators import labels as L
+from roadlens.operators import metrics as M
+from roadlens.operators import models as ML
 from roadlens.operators import scaling as N
 from roadlens.operators import sequences as Q
+from roadlens.operators import splits as O
 from roadlens.operators.tracks import distinct_frames, nan_as_null
 from roadlens.schema import HIGHWAY_CONTEXT_COLUMNS, HIGHWAY_KEYS, HIGHWAY_MOTION, ORDER
 from roadlens.session import work_dir
@@ -138,3 +141,53 @@ SELECT source_file, id, lane_change,
   CASE lane_change WHEN 0 THEN 1.0 WHEN 1 THEN 2.0 WHEN 2 THEN 2.0 END AS weight
 FROM ({LANE_CHANGE_DIRECTION_SQL})
 """
+
+
+# ---------------------------------------------------------------------------
+# Whole-track lane-change classifier.
+
+def vehicle_features(dataset: DataFrame) -> DataFrame:
+    """Per labelled vehicle: mean, std, min, max and last minus first of each motion column."""
+    labelled = dataset.filter(F.col("lane_change").isNotNull())
+    aggs = []
+    for c in HIGHWAY_MOTION:
+        aggs += [F.avg(c).alias(f"{c}_mean"), F.stddev_samp(c).alias(f"{c}_std"), F.min(c).alias(f"{c}_min"),
+                 F.max(c).alias(f"{c}_max"), (F.max_by(c, ORDER) - F.min_by(c, ORDER)).alias(f"{c}_delta")]
+    per = labelled.groupBy(*HIGHWAY_KEYS).agg(F.first("lane_change").alias("lane_change"), *aggs)
+    return per
+
+
+def vehicle_feature_columns() -> list[str]:
+    return [f"{c}_{s}" for c in HIGHWAY_MOTION for s in ("mean", "std", "min", "max", "delta")]
+
+
+def train_lane_model(dataset: DataFrame, out_dir: str) -> DataFrame:
+    """Split vehicles exactly 80/20 (seed 42), fit a weighted multinomial classifier, report the test set.
+
+    Writes the confusion matrix, the micro F1 over one-hot cells and the model.
+    """
+    spark = dataset.sparkSession
+    feats = vehicle_features(dataset)
+    split = O.split_exact(feats, HIGHWAY_KEYS, 0.2, 42)
+    cols = vehicle_feature_columns()
+    weighted = split.withColumn("weight", N.fixed_weights("lane_change", LANE_CLASS_WEIGHTS))
+    data = ML.frame_vectors(weighted, cols).withColumn("label", F.col("lane_change").cast("double"))
+    model = ML.fit(ML.logistic("label", "weight", iterations=200, reg=0.01, family="multinomial"),
+                   data.filter(F.col("split") == "train"))
+    scored = ML.score_multiclass(model, data.filter(F.col("split") == "test")).select(
+        *HIGHWAY_KEYS, F.col("lane_change").alias("label"), "probs", F.col("prediction").alias("predicted"))
+    scored.write.mode("overwrite").parquet(f"{out_dir}/test_scores")
+    scored = spark.read.parquet(f"{out_dir}/test_scores").withColumn("model", F.lit("lane"))
+    cm = M.confusion_counts(scored, F.array(F.lit(0), F.lit(1), F.lit(2)))
+    cm.write.mode("overwrite").parquet(f"{out_dir}/confusion")
+    M.thresholded_f1(scored).write.mode("overwrite").parquet(f"{out_dir}/micro_f1")
+    ML.save_model(model, f"{out_dir}/model", None, cols, {"kind": "tracks", "classes": [0, 1, 2]})
+    report = M.per_class_report(cm).filter(F.col("class").isin("0", "1", "2"))
+    return report.select(F.col("class").try_cast("int").alias("class"), "precision", "recall", "f1", "support")
+
+
+def lane_change_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test precision, recall, F1 and support per lane-change class of the whole-track classifier."""
+    out_dir = work_dir(spark, "lane_model")
+    dataset = lane_change_dataset(spark, data_dir, f"{out_dir}/dataset")
+    return train_lane_model(dataset, out_dir)

@@ -3,13 +3,18 @@ scaling and the tumbling-block training table."""
 
 from __future__ import annotations
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.operators import labels as L
+from roadlens.operators import metrics as M
+from roadlens.operators import models as ML
 from roadlens.operators import scaling as N
+from roadlens.operators import smote as SM
 from roadlens.operators import sequences as Q
 from roadlens.operators import splits as O
+from roadlens.operators.tracks import distinct_frames, nan_as_null
 from roadlens.plans.turns import DISTINCT_TRACKS_SQL, KEY_COLS, load_tracks
 from roadlens.schema import ORDER, STOP_FEATURES, TRACK_COLUMNS, TRACK_KEYS, TRACK_MEASUREMENTS
 from roadlens.session import work_dir
@@ -192,3 +197,69 @@ SELECT recordingId, trackId, CAST(COUNT(DISTINCT frame) AS BIGINT) AS frames,
   CASE WHEN recordingId = 7 THEN 'test' ELSE 'train' END AS split
 FROM track_frames GROUP BY recordingId, trackId
 """
+
+
+# ---------------------------------------------------------------------------
+# Oversampling and the stop model.
+
+def _train_block_vectors(blocks: DataFrame) -> DataFrame:
+    """Train blocks flattened in row order to one vector of 100 values, NULL as 0."""
+    flat = F.transform(F.flatten("features"), lambda v: F.coalesce(v, F.lit(0.0)))
+    return blocks.filter(F.col("split") == "train").select("label", flat.alias("features"))
+
+
+def _stored_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stop training table, written once so that oversampling reads it instead of rebuilding it."""
+    path = work_dir(spark, "stop_blocks")
+    stop_training_table(spark, data_dir).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train blocks plus synthetic minority blocks from exact 5-nearest neighbours, classes equal."""
+    blocks = _stored_blocks(spark, data_dir)
+    return SM.oversample(_train_block_vectors(blocks), "label", "features", k=5, seed=42, exact=True)
+
+
+def smote_oversample_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As smote_oversample with neighbours from a random projection LSH join (approximate)."""
+    blocks = _stored_blocks(spark, data_dir)
+    return SM.oversample(_train_block_vectors(blocks), "label", "features", k=5, seed=42, exact=False)
+
+
+def train_stop_model(labelled: DataFrame, out_dir: str) -> DataFrame:
+    """Blocks, SMOTE on train only, boosted trees, and the test report per class.
+
+    Writes the confusion matrix, ROC curve and AUC of the test blocks, and the
+    model with its scaling statistics.
+    """
+    spark = labelled.sparkSession
+    stats_path = f"{out_dir}/scaler"
+    blocks = training_blocks(labelled, stats_path)
+    blocks.write.mode("overwrite").parquet(f"{out_dir}/blocks")
+    blocks = spark.read.parquet(f"{out_dir}/blocks")
+    train = SM.oversample(_train_block_vectors(blocks), "label", "features", k=5, seed=42, exact=True)
+    model = ML.fit(ML.boosted_trees("label", None, iterations=30, depth=4),
+                   train.withColumn(ML.FEATURES, array_to_vector("features")))
+    test = blocks.filter(F.col("split") == "test")
+    scored = ML.score(model, ML.window_vectors(test)).select(*TRACK_KEYS, "start_frame", "label", "score",
+                                                             "prediction")
+    scored.write.mode("overwrite").parquet(f"{out_dir}/test_scores")
+    scored = spark.read.parquet(f"{out_dir}/test_scores").withColumn("model", F.lit("stop"))
+    cm = M.confusion_counts(scored.withColumnRenamed("prediction", "predicted"), F.array(F.lit(0), F.lit(1)))
+    cm.write.mode("overwrite").parquet(f"{out_dir}/confusion")
+    groups = M.score_groups(scored)
+    M.roc_points(groups).write.mode("overwrite").parquet(f"{out_dir}/roc_curve")
+    M.auc_from_groups(groups).write.mode("overwrite").parquet(f"{out_dir}/roc_auc")
+    ML.save_model(model, f"{out_dir}/model", N.load_stats(spark, stats_path), STOP_FEATURES, {"kind": "blocks"})
+    report = M.per_class_report(cm).filter(F.col("class").isin("0", "1"))
+    return report.select(F.col("class").try_cast("int").alias("class"), "precision", "recall", "f1", "support")
+
+
+def stop_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test precision, recall, F1 and support per class of the stop-before-pedestrian model."""
+    out_dir = work_dir(spark, "stop_model")
+    stop_label_build(spark, data_dir, f"{out_dir}/labelled")
+    labelled = spark.read.parquet(f"{out_dir}/labelled").select(*KEY_COLS, *TRACK_MEASUREMENTS, STOP_LABEL)
+    rows = nan_as_null(distinct_frames(labelled), TRACK_MEASUREMENTS)
+    return train_stop_model(rows, out_dir)
