@@ -124,3 +124,29 @@ def with_running_totals(df: DataFrame, order: Sequence[str], sums: dict[str, Col
     out = tagged.join(F.broadcast(offsets) if not groups else offsets, ["_rl_bucket", *groups])
     out = out.withColumns({k: F.col(f"_rl_off_{k}") + F.col(f"_rl_local_{k}") for k in named})
     return out.drop("_rl_bucket", *[f"_rl_{p}_{k}" for k in named for p in ("v", "local", "off")])
+
+
+def slice_rows(df: DataFrame, order: Sequence[str], start: int, end: int, index_col: str = "row_number",
+               buckets: int | None = None) -> DataFrame:
+    """Rows start <= position < end in ``order`` (0-based), with their position.
+
+    Only the buckets that overlap the slice are ranked: their list is found
+    from the per-bucket counts (one row per bucket) and applied as a filter
+    before the window, so the rest of the table is never sorted.
+    """
+    tagged, _ = with_buckets(df, list(order), buckets)
+    sizes = tagged.groupBy("_rl_bucket").agg(F.count(F.lit(1)).alias("_rl_n"))
+    offsets = sizes.select("_rl_bucket", "_rl_n", F.coalesce(
+        F.sum("_rl_n").over(Window.partitionBy(F.lit(1)).orderBy("_rl_bucket")
+                            .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_rl_offset"))
+    # At most one row per bucket reaches the driver.
+    wanted = {r["_rl_bucket"]: r["_rl_offset"] for r in offsets.collect()
+              if r["_rl_offset"] < end and r["_rl_offset"] + r["_rl_n"] > start}
+    if not wanted:
+        return tagged.limit(0).drop("_rl_bucket").withColumn(index_col, F.lit(0).cast("long"))
+    offset_of = F.create_map(*[x for b, o in wanted.items() for x in (F.lit(b), F.lit(o))])
+    picked = tagged.filter(F.col("_rl_bucket").isin(list(wanted)))
+    local = Window.partitionBy("_rl_bucket").orderBy(*order)
+    ranked = picked.withColumn(index_col, (offset_of[F.col("_rl_bucket")] + F.row_number().over(local) - 1)
+                               .cast("long"))
+    return ranked.filter((F.col(index_col) >= start) & (F.col(index_col) < end)).drop("_rl_bucket")
