@@ -23,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadlens.session import materialize
+
 SAMPLE_PER_BUCKET = 20
 
 
@@ -77,7 +79,12 @@ def bucket_expr(order: Sequence[str], bounds: list[tuple], types: Sequence) -> C
 
 def with_buckets(df: DataFrame, order: Sequence[str], buckets: int | None = None,
                  out: str = "_rl_bucket") -> tuple[DataFrame, int]:
-    """Add a range bucket over ``order``; also return the row count."""
+    """Add a range bucket over ``order``; also return the row count.
+
+    The input is written once first, so that the count, the sample and the
+    ranking pass read files instead of recomputing its plan three times.
+    """
+    df = materialize(df, "ranked_input")
     n = df.count()
     bounds = range_bounds(df, order, _buckets(df, buckets), n)
     types = [df.schema[c].dataType for c in order]

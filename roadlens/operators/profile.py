@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from roadlens.functions.columns import file_id_from_path, finite_or_null
 from roadlens.operators import stats as S
+from roadlens.session import materialize
 
 
 def file_ids(df: DataFrame, keys: Sequence[str] = ("recordingId",), path: str = "source_file") -> DataFrame:
@@ -49,8 +50,12 @@ def missing_counts(df: DataFrame, table: str) -> DataFrame:
 
 
 def describe(df: DataFrame, columns: Sequence[str], exact: bool = True, accuracy: int = 10000) -> DataFrame:
-    """count, mean, sample std, min, q25, q50, q75, max of each column over its finite values."""
-    long = S.to_long(df, columns)
+    """count, mean, sample std, min, q25, q50, q75, max of each column over its finite values.
+
+    The long (column, value) table is written once and read by both the
+    moments and the quantile passes.
+    """
+    long = materialize(S.to_long(df, columns), "describe_long")
     moments = long.groupBy("column").agg(
         F.count(F.lit(1)).cast("long").alias("count"), F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"))
@@ -164,7 +169,7 @@ def quantile_timeline(df: DataFrame, value: str, label: str, bins: int = 20, exa
     approximate inner edges are values within rank error n / accuracy, with
     exact end points.
     """
-    long = S.to_long(df, [value], finite=False)
+    long = materialize(S.to_long(df, [value], finite=False), "timeline_long")
     probs = [i / bins for i in range(bins + 1)]
     if exact:
         qs = S.exact_quantiles(long, probs)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from roadlens.functions.columns import finite_or_null
 from roadlens.operators import stats as S
+from roadlens.session import materialize
 
 
 def fit_standard(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -27,6 +28,8 @@ def fit_robust(df: DataFrame, columns: Sequence[str], exact: bool = True, accura
                finite: bool = True) -> DataFrame:
     """(column, q25, median, q75, iqr) over the values (finite only by default); iqr 0 becomes 1."""
     long = S.to_long(df, columns, finite=finite)
+    if exact:
+        long = materialize(long, "robust_long")
     probs = {0.25: "q25", 0.5: "median", 0.75: "q75"}
     qs = S.exact_quantiles(long, list(probs)) if exact else S.approx_quantiles(long, list(probs), accuracy)
     wide = S.quantiles_wide(qs, probs)

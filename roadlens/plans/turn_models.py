@@ -162,6 +162,8 @@ def engineer_split(spark: SparkSession, train_path: str, test_path: str) -> Data
 def build_turn_features(spark: SparkSession, ds: TurnDataset, out_dir: str) -> TurnFeatures:
     """Features from the stored tables, robust-scaled with train statistics; stats and tables are written."""
     unscaled = engineer_split(spark, ds.train_path, ds.test_path)
+    unscaled.write.mode("overwrite").parquet(f"{out_dir}/unscaled")
+    unscaled = spark.read.parquet(f"{out_dir}/unscaled")
     stats = N.fit_robust(unscaled.filter(F.col("split") == "train"), TURN_FEATURES, exact=True)
     stats_path = N.save_stats(stats, f"{out_dir}/robust_stats")
     stats = N.load_stats(spark, stats_path)
@@ -348,3 +350,9 @@ def save_load_model(spark: SparkSession, data_dir: str) -> DataFrame:
     rebuilt = rescale(fresh.read.parquet(raw_path), stats, meta["feature_order"])
     after = score_frames(model, rebuilt).select(*KEY_COLS, F.col("score").alias("score_after"))
     return before.join(after, KEY_COLS).select(*KEY_COLS, "score_before", "score_after")
+
+
+def turn_label_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frames per (split, file id, turn label) of the turn dataset, as its build writes them."""
+    ds = build_turn_dataset(read_table(spark, data_dir, "track_frames"), work_dir(spark, "turn_dataset"))
+    return spark.read.parquet(ds.report_path).select("split", "file_id", "turn_label", "frames")

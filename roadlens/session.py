@@ -62,3 +62,17 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A new, empty folder for the outputs of one job, under the checkpoint dir."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/roadlens/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as Parquet in a new folder of the shared work dir and read it back.
+
+    This cuts the lineage of an intermediate that several later passes read
+    (counts, samples, statistics): they scan the written files instead of
+    recomputing its shuffles, and a lost executor never forces a recompute
+    from the source.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
