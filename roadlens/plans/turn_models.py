@@ -155,7 +155,7 @@ def engineer_split(spark: SparkSession, train_path: str, test_path: str) -> Data
     test = spark.read.parquet(test_path).withColumn("split", F.lit("test"))
     rows = train.unionByName(test).select(*KEY_COLS, "split", "turn_binary", "heading_change",
                                           *[F.col(c).cast("double").alias(c) for c in TRACK_MEASUREMENTS])
-    feats = T.engineer_turn_features(rows.repartition(*TRACK_KEYS))
+    feats = T.per_track(rows, lambda d, k: T.engineer_turn_features(d, keys=k), T.TURN_FEATURE_REACH)
     return feats.select(*KEY_COLS, "split", "turn_binary", *TURN_FEATURES)
 
 

@@ -19,6 +19,13 @@ from roadlens.sources.tables import read_table
 KEY_COLS = [*TRACK_KEYS, ORDER]
 
 
+def raw_tracks(spark: SparkSession, data_dir: str, columns: Sequence[str] = TRACK_MEASUREMENTS,
+               extra: Sequence[str] = ()) -> DataFrame:
+    """track_frames rows with the keys and the given columns only, NaN read as NULL."""
+    raw = read_table(spark, data_dir, "track_frames").select(*KEY_COLS, *columns, *extra)
+    return T.nan_as_null(raw, [c for c in columns if c in TRACK_MEASUREMENTS])
+
+
 def load_tracks(spark: SparkSession, data_dir: str, columns: Sequence[str] = TRACK_MEASUREMENTS,
                 extra: Sequence[str] = ()) -> DataFrame:
     """Distinct frames of track_frames with the given measurements, NaN read as NULL.
@@ -26,8 +33,11 @@ def load_tracks(spark: SparkSession, data_dir: str, columns: Sequence[str] = TRA
     Only the needed columns are read and shuffled; the rows come back
     hash-partitioned on the track keys, ready for per-track windows.
     """
-    raw = read_table(spark, data_dir, "track_frames").select(*KEY_COLS, *columns, *extra)
-    return T.nan_as_null(T.distinct_frames(raw), [c for c in columns if c in TRACK_MEASUREMENTS])
+    return T.distinct_frames(raw_tracks(spark, data_dir, columns, extra))
+
+
+def _kinematics(df: DataFrame, keys) -> DataFrame:
+    return T.kinematic_features(T.heading_change(df, keys=keys), keys=keys)
 
 
 def labelled_tracks(spark: SparkSession, data_dir: str, columns: Sequence[str] = ("heading",),
@@ -85,28 +95,30 @@ KINEMATIC_INPUTS = ("heading", "xVelocity", "yVelocity", "xAcceleration", "yAcce
 
 def kinematic_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clipped speed, acceleration magnitude, heading change rate, turning radius and angular velocity."""
-    df = T.kinematic_features(T.heading_change(load_tracks(spark, data_dir, KINEMATIC_INPUTS)))
+    df = T.per_track(raw_tracks(spark, data_dir, KINEMATIC_INPUTS), _kinematics, (2, 0))
     return df.select(*KEY_COLS, "total_velocity", "total_acceleration", "heading_change_rate",
                      "turning_radius", "angular_velocity")
 
 
 def trajectory_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and second position differences and clipped path curvature."""
-    df = T.trajectory_features(load_tracks(spark, data_dir, ["xCenter", "yCenter"]))
+    df = T.per_track(raw_tracks(spark, data_dir, ["xCenter", "yCenter"]),
+                     lambda d, k: T.trajectory_features(d, keys=k), (2, 0))
     return df.select(*KEY_COLS, "dx", "dy", "ddx", "ddy", "curvature")
 
 
 def rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centred 5-frame mean, sample std and max of heading change, speed and angular velocity."""
-    df = T.kinematic_features(T.heading_change(load_tracks(spark, data_dir, KINEMATIC_INPUTS)))
-    df = T.rolling_stats(df)
+    df = T.per_track(raw_tracks(spark, data_dir, KINEMATIC_INPUTS),
+                     lambda d, k: T.rolling_stats(_kinematics(d, k), keys=k), (3, 2))
     return df.select(*KEY_COLS, *[f"{c}_{s}" for c in T.ROLLING_COLUMNS for s in ("mean", "std", "max")])
 
 
 def savgol_smooth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Savitzky-Golay smoothing (5 points, quadratic, edges repeated) of four kinematic columns."""
-    df = T.kinematic_features(T.heading_change(load_tracks(spark, data_dir, KINEMATIC_INPUTS)))
-    return T.savgol_smooth(df).select(*KEY_COLS, *T.SMOOTHED_COLUMNS)
+    df = T.per_track(raw_tracks(spark, data_dir, KINEMATIC_INPUTS),
+                     lambda d, k: T.savgol_smooth(_kinematics(d, k), keys=k), (4, 2))
+    return df.select(*KEY_COLS, *T.SMOOTHED_COLUMNS)
 
 
 def filter_min_length(spark: SparkSession, data_dir: str, min_frames: int = 10) -> DataFrame:

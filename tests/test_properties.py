@@ -208,3 +208,22 @@ def test_feed_monitor_matches_batch_rules_and_survives_restart(spark):
     monitor.run_monitor(spark, f"{folder}/in", out, None, trigger_seconds=None)
     again = monitor.read_output(spark, paths, "statuses", "x int").count()
     assert again == len(want)
+
+
+def test_halo_chunks_equal_whole_tracks(spark, sf0001):
+    from roadlens.operators import tracks as T
+    from roadlens.plans.turns import load_tracks
+    from roadlens.schema import TURN_FEATURES
+    tracks = load_tracks(spark, sf0001)
+    whole = T.turn_feature_chain(tracks, T.TRACK_KEYS).select("recordingId", "trackId", "frame", *TURN_FEATURES)
+    # Chunks of 7 rows put a chunk edge every few frames of every track.
+    chunked = T.chunked_track_windows(tracks, T.turn_feature_chain, *T.TURN_FEATURE_REACH, chunk_rows=7).select(
+        "recordingId", "trackId", "frame", *TURN_FEATURES)
+    a = sorted(tuple(r) for r in whole.collect())
+    b = sorted(tuple(r) for r in chunked.collect())
+    assert len(a) == len(b)
+    for x, y in zip(a, b):
+        assert x[:3] == y[:3]
+        assert all((u is None and v is None) or abs(u - v) <= 1e-9 * max(1.0, abs(u)) for u, v in zip(x[3:], y[3:]))
+    forced = T.per_track(tracks, T.turn_feature_chain, T.TURN_FEATURE_REACH, max_track_rows=10, chunk_rows=11)
+    assert forced.count() == len(a)
