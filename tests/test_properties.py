@@ -227,3 +227,15 @@ def test_halo_chunks_equal_whole_tracks(spark, sf0001):
         assert all((u is None and v is None) or abs(u - v) <= 1e-9 * max(1.0, abs(u)) for u, v in zip(x[3:], y[3:]))
     forced = T.per_track(tracks, T.turn_feature_chain, T.TURN_FEATURE_REACH, max_track_rows=10, chunk_rows=11)
     assert forced.count() == len(a)
+
+
+def test_ingest_from_files_on_disk_matches_lines(spark):
+    folder = tempfile.mkdtemp(prefix="roadlens-csv-")
+    for name, lines in FILES.items():
+        with open(os.path.join(folder, os.path.basename(name)), "w") as fh:
+            fh.write("\n".join(lines) + "\n")
+    parsed = I.parse_track_files(spark, folder)
+    rejected = {os.path.basename(r["file_name"]): r["bad_lines"] for r in I.rejected_files(parsed).collect()}
+    assert rejected == {"000003_tracks.csv": 1, "000004_tracks.csv": 1}
+    rows = sorted((r["file_id"], r["recordingId"], r["trackId"], r["frame"]) for r in I.accepted_rows(parsed).collect())
+    assert rows == [("000001_tracks", 1, 1, 10), ("000001_tracks", 1, 1, 11), ("000002_tracks", 2, 3, 10)]
