@@ -170,11 +170,14 @@ SELECT recordingId, trackId, frame, heading_change, turn_label, turn_binary FROM
 """
 
 LABEL_TURNS_WRAPPED_SQL = f"""
-WITH {DISTINCT_TRACKS_SQL}, wrapped AS (
+WITH {DISTINCT_TRACKS_SQL}, shifted AS (
   SELECT recordingId, trackId, frame,
-    COALESCE(((heading - LAG(heading) OVER (PARTITION BY recordingId, trackId ORDER BY frame) + 180) % 360 + 360) % 360
-             - 180, 0) AS heading_change
+    (heading - LAG(heading) OVER (PARTITION BY recordingId, trackId ORDER BY frame) + 180) % 360 AS r
   FROM tracks
+), wrapped AS (
+  SELECT recordingId, trackId, frame,
+    COALESCE(CASE WHEN r < 0 THEN r + 360 ELSE r END - 180, 0) AS heading_change
+  FROM shifted
 )
 SELECT recordingId, trackId, frame, heading_change,
   CASE WHEN heading_change > 10 THEN 'left_turn' WHEN heading_change < -10 THEN 'right_turn'
