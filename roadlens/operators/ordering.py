@@ -78,13 +78,15 @@ def bucket_expr(order: Sequence[str], bounds: list[tuple], types: Sequence) -> C
 
 
 def with_buckets(df: DataFrame, order: Sequence[str], buckets: int | None = None,
-                 out: str = "_rl_bucket") -> tuple[DataFrame, int]:
+                 out: str = "_rl_bucket", written: bool = False) -> tuple[DataFrame, int]:
     """Add a range bucket over ``order``; also return the row count.
 
-    The input is written once first, so that the count, the sample and the
-    ranking pass read files instead of recomputing its plan three times.
+    Unless the caller says it is already ``written``, the input is written
+    once first, so that the count, the sample and the ranking pass read files
+    instead of recomputing its plan three times.
     """
-    df = materialize(df, "ranked_input")
+    if not written:
+        df = materialize(df, "ranked_input")
     n = df.count()
     bounds = range_bounds(df, order, _buckets(df, buckets), n)
     types = [df.schema[c].dataType for c in order]
@@ -92,9 +94,9 @@ def with_buckets(df: DataFrame, order: Sequence[str], buckets: int | None = None
 
 
 def with_row_index(df: DataFrame, order: Sequence[str], index_col: str = "row_index",
-                   buckets: int | None = None) -> DataFrame:
+                   buckets: int | None = None, written: bool = False) -> DataFrame:
     """Add the 0-based position of each row in the order given by ``order`` (a total order)."""
-    tagged, _ = with_buckets(df, list(order))
+    tagged, _ = with_buckets(df, list(order), buckets, written=written)
     sizes = tagged.groupBy("_rl_bucket").agg(F.count(F.lit(1)).alias("_rl_n"))
     # One row per bucket: the bucket count is ours, so the table is safe to broadcast.
     offsets = sizes.select("_rl_bucket", F.coalesce(

@@ -31,7 +31,8 @@ def fit_robust(df: DataFrame, columns: Sequence[str], exact: bool = True, accura
     if exact:
         long = materialize(long, "robust_long")
     probs = {0.25: "q25", 0.5: "median", 0.75: "q75"}
-    qs = S.exact_quantiles(long, list(probs)) if exact else S.approx_quantiles(long, list(probs), accuracy)
+    qs = S.exact_quantiles(long, list(probs), written=True) if exact else \
+        S.approx_quantiles(long, list(probs), accuracy)
     wide = S.quantiles_wide(qs, probs)
     iqr = F.col("q75") - F.col("q25")
     return wide.withColumn("iqr", F.when(iqr == 0, F.lit(1.0)).otherwise(iqr))

@@ -1,8 +1,8 @@
 """Quantiles and distribution tails that scale.
 
-``exact_quantiles`` never holds a column in memory: values are ranked with the
-range-partitioned row index of :mod:`roadlens.operators.ordering`, and only the
-two neighbours of each quantile position are picked out.  ``approx_quantiles``
+``exact_quantiles`` never holds a column in memory: values are range-bucketed
+as in :mod:`roadlens.operators.ordering`, and only the buckets holding the two
+neighbours of each quantile position are sorted.  ``approx_quantiles``
 is Spark's Greenwald-Khanna sketch with a stated rank error.
 """
 
@@ -12,12 +12,12 @@ import math
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadlens.functions.columns import finite_or_null
-from roadlens.operators.ordering import with_row_index
+from roadlens.operators.ordering import with_buckets
 
 
 def to_long(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), finite: bool = True,
@@ -30,30 +30,57 @@ def to_long(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), fin
 
 
 def exact_quantiles(long: DataFrame, probs: Sequence[float], group: str = "column",
-                    value: str = "value") -> DataFrame:
+                    value: str = "value", written: bool = False) -> DataFrame:
     """Interpolated quantiles per group: position p (n - 1) of the sorted values.
 
-    Returns one row per (group, p) with columns group, p, q, n.
+    Returns one row per (group, p) with columns group, p, q, n.  The values
+    are range-bucketed on (group, value); the per-bucket counts (one row per
+    bucket and group) locate the bucket and local rank of every needed order
+    statistic, and only those buckets are sorted.  ``written`` says that
+    ``long`` is already a written table (see
+    :func:`roadlens.session.materialize`), so it is not written again.
     """
-    ranked = with_row_index(long.select(group, value), [group, value], "_q_idx")
-    starts = ranked.groupBy(group).agg(F.min("_q_idx").alias("_q_start"), F.count(F.lit(1)).alias("n"))
-    # One row per (group, p): the number of groups times the number of
-    # probabilities, both small and fixed by the caller.
-    targets = (starts.withColumn("p", F.explode(F.array(*[F.lit(float(p)) for p in probs])))
-               .withColumn("_q_pos", F.col("p") * (F.col("n") - 1))
-               .withColumn("_q_lo", F.floor("_q_pos").cast("long"))
-               .withColumn("_q_hi", F.ceil("_q_pos").cast("long")))
-    wanted = (targets.select(group, (F.col("_q_start") + F.col("_q_lo")).alias("_q_idx"))
-              .union(targets.select(group, (F.col("_q_start") + F.col("_q_hi")).alias("_q_idx")))
-              .distinct())
-    picked = ranked.join(F.broadcast(wanted), [group, "_q_idx"]).select(group, "_q_idx", value)
-    lo = picked.select(group, F.col("_q_idx").alias("_lo_idx"), F.col(value).alias("_v_lo"))
-    hi = picked.select(group, F.col("_q_idx").alias("_hi_idx"), F.col(value).alias("_v_hi"))
-    out = (targets
-           .withColumn("_lo_idx", F.col("_q_start") + F.col("_q_lo"))
-           .withColumn("_hi_idx", F.col("_q_start") + F.col("_q_hi"))
-           .join(lo, [group, "_lo_idx"]).join(hi, [group, "_hi_idx"]))
-    q = F.col("_v_lo") + (F.col("_q_pos") - F.col("_q_lo")) * (F.col("_v_hi") - F.col("_v_lo"))
+    spark = long.sparkSession
+    tagged, _ = with_buckets(long.select(group, value), [group, value], written=written)
+    sizes = sorted((r["_rl_bucket"], r[group], r["_n"]) for r in
+                   tagged.groupBy("_rl_bucket", group).agg(F.count(F.lit(1)).alias("_n")).collect())
+    runs: dict = {}
+    for bucket, g, n in sizes:
+        runs.setdefault(g, []).append((bucket, n))
+    wanted, targets = set(), []
+    for g, parts in runs.items():
+        total = sum(n for _, n in parts)
+        for p in probs:
+            pos = p * (total - 1)
+            lo, hi = math.floor(pos), math.ceil(pos)
+            spots = []
+            for k in (lo, hi):
+                seen = 0
+                for bucket, n in parts:
+                    if k < seen + n:
+                        spots.append((bucket, k - seen + 1))
+                        break
+                    seen += n
+            wanted.update((b, g, r) for b, r in spots)
+            targets.append((g, float(p), total, pos - lo, *spots[0], *spots[1]))
+    if not targets:
+        return spark.createDataFrame([], f"{group} string, p double, q double, n long")
+    gtype = long.schema[group].dataType.simpleString()
+    want_df = spark.createDataFrame(sorted(wanted), f"_rl_bucket int, {group} {gtype}, _r long")
+    local = Window.partitionBy("_rl_bucket", group).orderBy(value)
+    buckets = sorted({b for b, _, _ in wanted})
+    picked = (tagged.filter(F.col("_rl_bucket").isin(buckets))
+              .withColumn("_r", F.row_number().over(local).cast("long"))
+              .join(F.broadcast(want_df), ["_rl_bucket", group, "_r"]))
+    # One row per (group, p): the number of groups times the number of probabilities.
+    t = spark.createDataFrame(targets, f"{group} {gtype}, p double, n long, frac double, "
+                                       "_b_lo int, _r_lo long, _b_hi int, _r_hi long")
+    lo = picked.select(group, F.col("_rl_bucket").alias("_b_lo"), F.col("_r").alias("_r_lo"),
+                       F.col(value).alias("_v_lo"))
+    hi = picked.select(group, F.col("_rl_bucket").alias("_b_hi"), F.col("_r").alias("_r_hi"),
+                       F.col(value).alias("_v_hi"))
+    out = t.join(lo, [group, "_b_lo", "_r_lo"]).join(hi, [group, "_b_hi", "_r_hi"])
+    q = F.col("_v_lo") + F.col("frac") * (F.col("_v_hi") - F.col("_v_lo"))
     return out.select(group, "p", q.alias("q"), "n")
 
 
