@@ -93,35 +93,31 @@ def class_feature_stats(df: DataFrame, label: str, columns: Sequence[str]) -> Da
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson correlation and complete-pair count for every ordered pair of columns.
 
-    One aggregation computes all pairs; a pair uses the rows where both values
-    are finite.  A constant column or fewer than two pairs gives NULL.
+    Each row is exploded into its complete pairs (both values finite) and one
+    aggregation per pair follows; it combines map-side, so only one partial
+    state per pair leaves each task.  A constant column or fewer than two pairs
+    gives NULL; the diagonal is 1 otherwise.
     """
     fin = df.select(*[finite_or_null(F.col(c)).alias(c) for c in columns])
-    aggs = []
-    pairs = []
-    for i, a in enumerate(columns):
-        for b in columns[i:]:
-            both = F.col(a).isNotNull() & F.col(b).isNotNull()
-            xa, xb = F.when(both, F.col(a)), F.when(both, F.col(b))
-            tag = f"{a}__{b}"
-            aggs += [F.count_if(both).alias(f"n_{tag}"), F.covar_pop(xa, xb).alias(f"c_{tag}"),
-                     F.stddev_pop(xa).alias(f"sa_{tag}"), F.stddev_pop(xb).alias(f"sb_{tag}")]
-            pairs.append((a, b, tag))
-    wide = fin.agg(*aggs)
-    rows = []
-    for a, b, tag in pairs:
-        n = F.col(f"n_{tag}").cast("long")
-        denom = F.col(f"sa_{tag}") * F.col(f"sb_{tag}")
-        corr = F.when((n < 2) | (F.col(f"sa_{tag}") == 0) | (F.col(f"sb_{tag}") == 0), F.lit(None).cast("double")) \
-            .otherwise(F.try_divide(F.col(f"c_{tag}"), denom))
-        if a == b:
-            corr = F.when(corr.isNotNull(), F.lit(1.0))
-        rows.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), n.alias("pairs"),
-                             corr.alias("corr")))
-        if a != b:
-            rows.append(F.struct(F.lit(b).alias("column_a"), F.lit(a).alias("column_b"), n.alias("pairs"),
-                                 corr.alias("corr")))
-    return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
+    cells = F.array(*[F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
+                               F.col(a).alias("x"), F.col(b).alias("y")) for a, b in pairs])
+    long = fin.select(F.explode(cells).alias("c")).select("c.*").filter(
+        F.col("x").isNotNull() & F.col("y").isNotNull())
+    agg = long.groupBy("column_a", "column_b").agg(
+        F.count(F.lit(1)).cast("long").alias("pairs"), F.covar_pop("x", "y").alias("_c"),
+        F.stddev_pop("x").alias("_sa"), F.stddev_pop("y").alias("_sb"))
+    # Pairs with no complete rows still get a row, with 0 pairs and a NULL correlation.
+    grid = df.sparkSession.createDataFrame(pairs, "column_a string, column_b string")
+    full = grid.join(F.broadcast(agg), ["column_a", "column_b"], "left").withColumn(
+        "pairs", F.coalesce("pairs", F.lit(0)).cast("long"))
+    defined = (F.col("pairs") >= 2) & (F.col("_sa") > 0) & (F.col("_sb") > 0)
+    corr = F.when(defined & (F.col("column_a") == F.col("column_b")), F.lit(1.0)).when(
+        defined, F.try_divide(F.col("_c"), F.col("_sa") * F.col("_sb")))
+    upper = full.select("column_a", "column_b", "pairs", corr.alias("corr"))
+    lower = upper.filter(F.col("column_a") != F.col("column_b")).select(
+        F.col("column_b").alias("column_a"), F.col("column_a").alias("column_b"), "pairs", "corr")
+    return upper.unionByName(lower)
 
 
 def anova_f(df: DataFrame, label: str, columns: Sequence[str]) -> DataFrame:
