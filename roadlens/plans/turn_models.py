@@ -22,7 +22,7 @@ from roadlens.operators import tracks as T
 from roadlens.operators.ordering import with_row_index
 from roadlens.plans.turns import KEY_COLS, labelled_tracks, load_tracks
 from roadlens.schema import ORDER, TRACK_KEYS, TRACK_MEASUREMENTS, TURN_FEATURES
-from roadlens.session import work_dir
+from roadlens.session import materialize, work_dir
 from roadlens.sources.tables import read_table
 
 WINDOW_FEATURES = ("xVelocity", "yVelocity", "heading_change")
@@ -122,11 +122,14 @@ def build_turn_dataset(tracks: DataFrame, out_dir: str) -> TurnDataset:
     units = labelled.select(*TRACK_KEYS).distinct()
     split = O.split_exact(units, TRACK_KEYS, 0.2, SEED)
     full = labelled.join(split, list(TRACK_KEYS)).join(files, "recordingId")
+    # The labelled frames are written once, at full precision, and the stored
+    # train and test tables and the report are read from that table.
+    full = materialize(full, "turn_labelled")
     stored = full.withColumns({**{c: F.col(c).cast("float") for c in TRACK_MEASUREMENTS},
                                "frame": F.col("frame").cast("int"), "trackLifetime": F.col("trackLifetime").cast("int")})
-    train_path, test_path, report_path = f"{out_dir}/train", f"{out_dir}/test", f"{out_dir}/label_report"
-    stored.filter(F.col("split") == "train").drop("split").write.mode("overwrite").parquet(train_path)
-    stored.filter(F.col("split") == "test").drop("split").write.mode("overwrite").parquet(test_path)
+    tables, report_path = f"{out_dir}/tables", f"{out_dir}/label_report"
+    stored.write.mode("overwrite").partitionBy("split").parquet(tables)
+    train_path, test_path = f"{tables}/split=train", f"{tables}/split=test"
     # Label counts per split and file; totals per split or per file are sums of its rows.
     report = full.groupBy("split", "file_id", "turn_label").agg(F.count(F.lit(1)).cast("long").alias("frames"))
     report.write.mode("overwrite").parquet(report_path)
