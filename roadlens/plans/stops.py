@@ -16,7 +16,7 @@ from roadlens.operators import sequences as Q
 from roadlens.operators import splits as O
 from roadlens.operators.tracks import distinct_frames, nan_as_null
 from roadlens.plans.turns import DISTINCT_TRACKS_SQL, KEY_COLS, load_tracks
-from roadlens.schema import ORDER, STOP_FEATURES, TRACK_COLUMNS, TRACK_KEYS, TRACK_MEASUREMENTS
+from roadlens.schema import STOP_FEATURES, TRACK_COLUMNS, TRACK_KEYS, TRACK_MEASUREMENTS
 from roadlens.session import work_dir
 from roadlens.sources.tables import read_table
 

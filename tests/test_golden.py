@@ -177,3 +177,17 @@ def test_f_survival_matches_closed_form():
     for f, m in ((21.0, 6.0), (0.5, 10.0), (3.3, 100.0)):
         assert f_survival(f, 2.0, m) == pytest.approx((1 + 2 * f / m) ** (-m / 2), rel=1e-9)
     assert math.isclose(f_survival(0.0, 2.0, 5.0), 1.0)
+
+
+def test_feature_presets_and_union(spark):
+    from roadlens.operators import clean as C
+    from roadlens.schema import FEATURE_PRESETS
+    assert len(FEATURE_PRESETS["kinematic"]) == 21 and len(FEATURE_PRESETS["engineered"]) == 16
+    df = spark.createDataFrame([(1, 2, 0.5, 1.5, 1)], "recordingId int, trackId bigint, xVelocity double, "
+                                                       "yVelocity double, turn_binary int")
+    df = df.withColumn("heading_change", F.lit(3.0))
+    out = C.select_features(df, "minimal", keep=["recordingId", "trackId", "turn_binary"])
+    assert out.columns == ["recordingId", "trackId", "turn_binary", "xVelocity", "yVelocity", "heading_change"]
+    other = spark.createDataFrame([(9, 5.0)], "recordingId int, heading double")
+    both = C.union_recordings([df.select("recordingId", "xVelocity"), other])
+    assert both.columns == ["recordingId", "xVelocity", "heading"] and both.count() == 2
