@@ -23,10 +23,12 @@ def confusion_counts(df: DataFrame, classes: F.Column, group: str = "model", lab
 
     ``classes`` is an array column giving each group's classes.
     """
-    counts = df.groupBy(group, label, pred).agg(F.count(F.lit(1)).alias("rows"))
-    grid = (df.select(group, classes.alias("_c")).dropDuplicates([group])
+    counts = df.groupBy(group, label, pred).agg(F.count(F.lit(1)).alias("rows"), F.first(classes).alias("_c"))
+    # The grid comes from the counts (a few rows per group), not from another pass over the rows.
+    grid = (counts.select(group, "_c").dropDuplicates([group])
               .select(group, F.explode("_c").alias(label), "_c")
               .select(group, label, F.explode("_c").alias(pred)))
+    counts = counts.drop("_c")
     return (grid.join(counts, [group, label, pred], "left")
                 .select(group, F.col(label).cast("int").alias(label), F.col(pred).cast("int").alias(pred),
                         F.coalesce("rows", F.lit(0)).cast("long").alias("rows")))

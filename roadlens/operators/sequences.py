@@ -36,6 +36,24 @@ def sliding_windows(df: DataFrame, features: Sequence[str], label: str, length:
                        F.col(label).cast("int").alias("label"), *extra)
 
 
+def multi_stride_windows(df: DataFrame, features: Sequence[str], label: str, length: int,
+                         strides: Sequence[int], keys: Sequence[str] = TRACK_KEYS, order: str = ORDER) -> DataFrame:
+    """Windows of ``length`` rows for several strides in one pass, with a ``stride`` column.
+
+    Each window is built once and exploded into every stride it belongs to
+    (the window starting at row k belongs to stride s when (k - 1) % s = 0).
+    """
+    w = Window.partitionBy(*keys).orderBy(order)
+    frame_w = w.rowsBetween(-(length - 1), 0)
+    rows = (df.withColumn("_rn", F.row_number().over(w))
+              .withColumn("_win", F.collect_list(_row_array(features)).over(frame_w)))
+    start = F.col("_rn") - length
+    member = F.array(*[F.when(start % s == 0, F.lit(s)) for s in strides])
+    kept = rows.filter(F.col("_rn") >= length).withColumn("stride", F.explode(F.filter(member, lambda x: x.isNotNull())))
+    return kept.select(F.col("stride").cast("int").alias("stride"), *keys, F.col(order).alias("end_frame"),
+                       F.col("_win").alias("features"), F.col(label).cast("int").alias("label"))
+
+
 def tumbling_blocks(df: DataFrame, features: Sequence[str], label: str, length: int = 10,
                     keys: Sequence[str] = TRACK_KEYS, order: str = ORDER) -> DataFrame:
     """Disjoint blocks of ``length`` rows per key group in order, labelled by their first row.

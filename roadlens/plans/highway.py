@@ -14,7 +14,7 @@ from roadlens.operators import sequences as Q
 from roadlens.operators import splits as O
 from roadlens.operators.tracks import distinct_frames, nan_as_null
 from roadlens.schema import HIGHWAY_CONTEXT_COLUMNS, HIGHWAY_KEYS, HIGHWAY_MOTION, ORDER
-from roadlens.session import work_dir
+from roadlens.session import materialize, work_dir
 from roadlens.sources.tables import read_table
 
 HW_KEY_COLS = [*HIGHWAY_KEYS, ORDER]
@@ -75,7 +75,8 @@ def lane_sequences(dataset: DataFrame) -> DataFrame:
     labelled = dataset.filter(F.col("lane_change").isNotNull())
     seqs = Q.track_sequences(labelled, HIGHWAY_MOTION, HIGHWAY_KEYS, ORDER, fill=0.0, dtype="float",
                              carry=("lane_change",))
-    padded = Q.pad_sequences(seqs, len(HIGHWAY_MOTION))
+    # Written once, so that finding the longest sequence does not rebuild them.
+    padded = Q.pad_sequences(materialize(seqs, "lane_sequences"), len(HIGHWAY_MOTION))
     return padded.select(
         *HIGHWAY_KEYS, "length", "features", one_hot(F.col("lane_change"), 3).alias("label"))
 

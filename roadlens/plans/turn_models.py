@@ -59,10 +59,7 @@ def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def sliding_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """10-frame windows at strides 1 and 2 of [xVelocity, yVelocity, heading_change], last-frame label."""
     df = labelled_tracks(spark, data_dir, ["xVelocity", "yVelocity"])
-    one = Q.sliding_windows(df, WINDOW_FEATURES, "turn_binary", 10, 1)
-    two = Q.sliding_windows(df, WINDOW_FEATURES, "turn_binary", 10, 2)
-    return (one.withColumn("stride", F.lit(1)).unionByName(two.withColumn("stride", F.lit(2)))
-               .select("stride", *TRACK_KEYS, "end_frame", "features", "label"))
+    return Q.multi_stride_windows(df, WINDOW_FEATURES, "turn_binary", 10, (1, 2))
 
 
 def _smoothed(spark: SparkSession, data_dir: str) -> DataFrame:

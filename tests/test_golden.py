@@ -142,6 +142,9 @@ def test_window_counts(spark):
     assert Q.sliding_windows(df, ["v"], "y", 10, 2).count() == 2
     blocks = Q.tumbling_blocks(df, ["v"], "y", 10)
     assert blocks.count() == 1 and blocks.first()["start_frame"] == 0
+    both = {r["stride"]: r["n"] for r in Q.multi_stride_windows(df, ["v"], "y", 10, (1, 2))
+            .groupBy("stride").count().withColumnRenamed("count", "n").collect()}
+    assert both == {1: 4, 2: 2}
 
 
 def test_anova(spark):
