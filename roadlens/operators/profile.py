@@ -52,10 +52,10 @@ def missing_counts(df: DataFrame, table: str) -> DataFrame:
 def describe(df: DataFrame, columns: Sequence[str], exact: bool = True, accuracy: int = 10000) -> DataFrame:
     """count, mean, sample std, min, q25, q50, q75, max of each column over its finite values.
 
-    The long (column, value) table is written once and read by both the
-    moments and the quantile passes.
+    The input columns are written once; the moments and the quantile passes
+    unpivot that table as they scan it.
     """
-    long = materialize(S.to_long(df, columns), "describe_long")
+    long = S.to_long(materialize(df.select(*columns), "describe_input"), columns)
     moments = long.groupBy("column").agg(
         F.count(F.lit(1)).cast("long").alias("count"), F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"))
