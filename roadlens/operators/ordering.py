@@ -26,12 +26,18 @@ from pyspark.sql import functions as F
 from roadlens.session import materialize
 
 SAMPLE_PER_BUCKET = 20
+# A bucket is ranked by one task: aim for about two million rows per bucket,
+# never fewer buckets than shuffle partitions, and at most 4096 boundaries
+# (the boundaries are literals in the plan, searched in about 12 comparisons).
+ROWS_PER_BUCKET = 2_000_000
+MAX_BUCKETS = 4096
 
 
-def _buckets(df: DataFrame, buckets: int | None) -> int:
+def _buckets(df: DataFrame, buckets: int | None, n: int = 0) -> int:
     if buckets:
         return buckets
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    floor = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return min(MAX_BUCKETS, max(floor, -(-n // ROWS_PER_BUCKET)))
 
 
 def _key(order: Sequence[str]) -> Column:
@@ -88,7 +94,7 @@ def with_buckets(df: DataFrame, order: Sequence[str], buckets: int | None = None
     if not written:
         df = materialize(df, "ranked_input")
     n = df.count()
-    bounds = range_bounds(df, order, _buckets(df, buckets), n)
+    bounds = range_bounds(df, order, _buckets(df, buckets, n), n)
     types = [df.schema[c].dataType for c in order]
     return df.withColumn(out, bucket_expr(order, bounds, types).cast("int")), n
 
