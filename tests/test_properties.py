@@ -23,9 +23,10 @@ def test_row_index_is_the_sorted_position(spark):
     rows = [(rng.randint(0, 3), i) for i in range(500)]
     rng.shuffle(rows)
     df = spark.createDataFrame(rows, "a int, b int").repartition(5)
-    got = {(r["a"], r["b"]): r["row_index"] for r in O.with_row_index(df, ["a", "b"], buckets=7).collect()}
     want = {k: i for i, k in enumerate(sorted(rows))}
-    assert got == want
+    for buckets in (7, 257):
+        got = {(r["a"], r["b"]): r["row_index"] for r in O.with_row_index(df, ["a", "b"], buckets=buckets).collect()}
+        assert got == want
 
 
 def test_running_totals_restart_per_group(spark):
