@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions.columns import clip, nan_to_null, wrap_degrees
-from roadlens.operators.ordering import with_row_index
+from roadlens.operators.ordering import with_row_index, with_running_totals
 from roadlens.schema import ORDER, TRACK_KEYS
 
 
@@ -80,14 +80,34 @@ def smooth_turns(df: DataFrame, span: int = 3, threshold: float = 2.0,
               .withColumn("is_turning", (F.abs("smooth_heading_change") > F.lit(threshold)).cast("int")))
 
 
+def segment_starts(df: DataFrame, flag: str = "turn_binary", out: str = "_seg_change",
+                   keys: Sequence[str] = TRACK_KEYS, order: str = ORDER) -> DataFrame:
+    """1 on each frame whose ``flag`` differs from the previous frame's, else 0 (0 on a first frame)."""
+    w = track_window(keys, order)
+    return df.withColumn(out, F.coalesce((F.col(flag) != F.lag(flag).over(w)).cast("int"), F.lit(0)))
+
+
 def turn_segments(df: DataFrame, flag: str = "turn_binary", out: str = "segment",
                   keys: Sequence[str] = TRACK_KEYS, order: str = ORDER) -> DataFrame:
     """Number the runs of equal ``flag`` within each track from 1 (gaps and islands)."""
     w = track_window(keys, order)
-    changed = F.coalesce((F.col(flag) != F.lag(flag).over(w)).cast("int"), F.lit(0))
-    return (df.withColumn("_seg_change", changed)
-              .withColumn(out, (F.sum("_seg_change").over(w.rowsBetween(Window.unboundedPreceding, 0)) + 1).cast("int"))
-              .drop("_seg_change"))
+    return (segment_starts(df, flag, "_seg_change", keys, order)
+            .withColumn(out, (F.sum("_seg_change").over(w.rowsBetween(Window.unboundedPreceding, 0)) + 1).cast("int"))
+            .drop("_seg_change"))
+
+
+def turn_segments_by_ranges(df: DataFrame, flag: str = "turn_binary", out: str = "segment",
+                            keys: Sequence[str] = TRACK_KEYS, order: str = ORDER) -> DataFrame:
+    """:func:`turn_segments` for tracks too long for one task.
+
+    The start flags read one row back, so they come from halo chunks; the
+    segment number is a running total of the flags, taken with the
+    range-bucketed helper, so no track is gathered in one task.
+    """
+    starts = chunked_track_windows(df, lambda d, k: segment_starts(d, flag, "_seg_change", k, order), 1, 0,
+                                   keys=keys, order=order)
+    run = with_running_totals(starts, [order], {"_seg_run": "_seg_change"}, group_cols=keys)
+    return run.withColumn(out, (F.col("_seg_run") + 1).cast("int")).drop("_seg_change", "_seg_run")
 
 
 def kinematic_features(df: DataFrame, keys: Sequence[str] = TRACK_KEYS, order: str = ORDER) -> DataFrame:

@@ -63,9 +63,17 @@ def label_turns_smoothed(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.select(*KEY_COLS, "heading_change", "smooth_heading_change", "is_turning")
 
 
-def turn_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs of equal turn flag numbered from 1 within each track."""
-    return T.turn_segments(labelled_tracks(spark, data_dir)).select(*KEY_COLS, "turn_binary", "segment")
+def turn_segments(spark: SparkSession, data_dir: str, max_track_rows: int = T.DEFAULT_MAX_TRACK_ROWS) -> DataFrame:
+    """Runs of equal turn flag numbered from 1 within each track.
+
+    When the longest track exceeds ``max_track_rows``, the labels come from
+    halo chunks and the segment numbers from range-bucketed running totals.
+    """
+    raw = raw_tracks(spark, data_dir, ["heading"])
+    if T.longest_track(raw) <= max_track_rows:
+        return T.turn_segments(T.label_turns(T.distinct_frames(raw))).select(*KEY_COLS, "turn_binary", "segment")
+    labelled = T.per_track(raw, lambda d, k: T.label_turns(d, keys=k), (1, 0), max_track_rows=0)
+    return T.turn_segments_by_ranges(labelled).select(*KEY_COLS, "turn_binary", "segment")
 
 
 def turn_summary(spark: SparkSession, data_dir: str) -> DataFrame:

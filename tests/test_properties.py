@@ -240,3 +240,10 @@ def test_ingest_from_files_on_disk_matches_lines(spark):
     assert rejected == {"000003_tracks.csv": 1, "000004_tracks.csv": 1}
     rows = sorted((r["file_id"], r["recordingId"], r["trackId"], r["frame"]) for r in I.accepted_rows(parsed).collect())
     assert rows == [("000001_tracks", 1, 1, 10), ("000001_tracks", 1, 1, 11), ("000002_tracks", 2, 3, 10)]
+
+
+def test_segments_by_ranges_equal_whole_tracks(spark, sf0001):
+    from roadlens.plans import turns
+    whole = sorted(tuple(r) for r in turns.turn_segments(spark, sf0001).collect())
+    ranged = sorted(tuple(r) for r in turns.turn_segments(spark, sf0001, max_track_rows=5).collect())
+    assert whole == ranged
