@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadlens.operators.ordering import with_running_totals
+from roadlens.operators.tracks import chunked_track_windows
 from roadlens.schema import ORDER, TRACK_KEYS
 
 
@@ -37,39 +39,46 @@ def sliding_windows(df: DataFrame, features: Sequence[str], label: str, length:
 
 
 def multi_stride_windows(df: DataFrame, features: Sequence[str], label: str, length: int,
-                         strides: Sequence[int], keys: Sequence[str] = TRACK_KEYS, order: str = ORDER) -> DataFrame:
+                         strides: Sequence[int], keys: Sequence[str] = TRACK_KEYS, order: str = ORDER,
+                         rn_col: str | None = None, carry: Sequence[str] = ()) -> DataFrame:
     """Windows of ``length`` rows for several strides in one pass, with a ``stride`` column.
 
     Each window is built once and exploded into every stride it belongs to
     (the window starting at row k belongs to stride s when (k - 1) % s = 0).
+    ``rn_col`` names a column that already holds the row's 1-based position
+    in its track; ``carry`` columns ride along.
     """
     w = Window.partitionBy(*keys).orderBy(order)
     frame_w = w.rowsBetween(-(length - 1), 0)
-    rows = (df.withColumn("_rn", F.row_number().over(w))
+    rn = F.col(rn_col) if rn_col else F.row_number().over(w)
+    rows = (df.withColumn("_rn", rn)
               .withColumn("_win", F.collect_list(_row_array(features)).over(frame_w)))
     start = F.col("_rn") - length
     member = F.array(*[F.when(start % s == 0, F.lit(s)) for s in strides])
     kept = rows.filter(F.col("_rn") >= length).withColumn("stride", F.explode(F.filter(member, lambda x: x.isNotNull())))
     return kept.select(F.col("stride").cast("int").alias("stride"), *keys, F.col(order).alias("end_frame"),
-                       F.col("_win").alias("features"), F.col(label).cast("int").alias("label"))
+                       F.col("_win").alias("features"), F.col(label).cast("int").alias("label"), *carry)
 
 
 def tumbling_blocks(df: DataFrame, features: Sequence[str], label: str, length: int = 10,
-                    keys: Sequence[str] = TRACK_KEYS, order: str = ORDER) -> DataFrame:
+                    keys: Sequence[str] = TRACK_KEYS, order: str = ORDER, rn_col: str | None = None,
+                    carry: Sequence[str] = ()) -> DataFrame:
     """Disjoint blocks of ``length`` rows per key group in order, labelled by their first row.
 
     A final block shorter than ``length`` is dropped.  The row frame of each
     block's last row already holds the whole block, so no grouping is needed.
+    ``rn_col`` and ``carry`` are as in :func:`multi_stride_windows`.
     """
     w = Window.partitionBy(*keys).orderBy(order)
     frame_w = w.rowsBetween(-(length - 1), 0)
-    rows = (df.withColumn("_rn", F.row_number().over(w))
+    rn = F.col(rn_col) if rn_col else F.row_number().over(w)
+    rows = (df.withColumn("_rn", rn)
               .withColumn("_blk", F.collect_list(_row_array(features)).over(frame_w))
               .withColumn("_start", F.first(order).over(frame_w))
               .withColumn("_lab", F.first(label).over(frame_w)))
     kept = rows.filter(F.col("_rn") % length == 0)
     return kept.select(*keys, F.col("_start").alias("start_frame"), F.col("_blk").alias("features"),
-                       F.col("_lab").cast("int").alias("label"))
+                       F.col("_lab").cast("int").alias("label"), *carry)
 
 
 def track_sequences(df: DataFrame, features: Sequence[str], keys: Sequence[str], order: str = ORDER,
@@ -96,3 +105,18 @@ def pad_sequences(seqs: DataFrame, width: int, column: str = "features", dtype:
     out = seqs.withColumn("_k", F.lit(1)).join(F.broadcast(longest), "_k")
     padded = F.concat(F.col(column), F.array_repeat(zero_row, (F.col("_maxlen") - F.size(column)).cast("int")))
     return out.withColumn(column, padded).drop("_k", "_maxlen")
+
+
+def windows_by_ranges(df: DataFrame, build, length: int, keys: Sequence[str] = TRACK_KEYS,
+                      order: str = ORDER) -> DataFrame:
+    """Run a window builder over tracks too long for one task.
+
+    ``build(df, keys, rn_col, carry)`` is :func:`multi_stride_windows` or
+    :func:`tumbling_blocks` with its other arguments bound.  Each row's
+    position in its track is a range-bucketed running count, and the windows,
+    which reach ``length - 1`` rows back, are built in halo chunks.
+    """
+    ranked = with_running_totals(df.withColumn("_one", F.lit(1)), [order], {"_trn": "_one"},
+                                 group_cols=keys).drop("_one")
+    return chunked_track_windows(ranked, lambda d, k: build(d, k, "_trn", ("_own",)), length - 1, 0,
+                                 keys=keys, order=order)

@@ -14,8 +14,8 @@ from roadlens.operators import scaling as N
 from roadlens.operators import smote as SM
 from roadlens.operators import sequences as Q
 from roadlens.operators import splits as O
-from roadlens.operators.tracks import distinct_frames, nan_as_null
-from roadlens.plans.turns import DISTINCT_TRACKS_SQL, KEY_COLS, load_tracks
+from roadlens.operators.tracks import DEFAULT_MAX_TRACK_ROWS, distinct_frames, longest_track, nan_as_null
+from roadlens.plans.turns import DISTINCT_TRACKS_SQL, KEY_COLS, load_tracks, raw_tracks
 from roadlens.schema import STOP_FEATURES, TRACK_COLUMNS, TRACK_KEYS, TRACK_MEASUREMENTS
 from roadlens.session import work_dir
 from roadlens.sources.tables import read_table
@@ -51,11 +51,22 @@ def _labelled_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_stops(tracks, read_table(spark, data_dir, "stop_book"))
 
 
-def tumbling_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Disjoint 10-frame blocks per track of unscaled stop features, labelled by their first frame."""
-    # The label join keeps the rows clustered on the track keys, so the block
-    # window needs no further shuffle.
-    return Q.tumbling_blocks(_labelled_distinct(spark, data_dir), STOP_FEATURES, STOP_LABEL, 10)
+def tumbling_sequences(spark: SparkSession, data_dir: str, max_track_rows: int = DEFAULT_MAX_TRACK_ROWS) -> DataFrame:
+    """Disjoint 10-frame blocks per track of unscaled stop features, labelled by their first frame.
+
+    When the longest track exceeds ``max_track_rows``, blocks are built in halo
+    chunks with range-bucketed track positions.
+    """
+    raw = raw_tracks(spark, data_dir, TRACK_MEASUREMENTS)
+    book = read_table(spark, data_dir, "stop_book")
+    if longest_track(raw) <= max_track_rows:
+        # The label join keeps the rows clustered on the track keys, so the
+        # block window needs no further shuffle.
+        return Q.tumbling_blocks(label_stops(distinct_frames(raw), book), STOP_FEATURES, STOP_LABEL, 10)
+    labelled = label_stops(raw.dropDuplicates(KEY_COLS), book)
+    out = Q.windows_by_ranges(labelled, lambda d, k, rn, carry: Q.tumbling_blocks(
+        d, STOP_FEATURES, STOP_LABEL, 10, keys=k, rn_col=rn, carry=carry), 10)
+    return out.select(*TRACK_KEYS, "start_frame", "features", "label")
 
 
 def chronological(spark: SparkSession, data_dir: str, columns=TRACK_MEASUREMENTS) -> DataFrame:

@@ -20,7 +20,7 @@ from roadlens.operators import sequences as Q
 from roadlens.operators import splits as O
 from roadlens.operators import tracks as T
 from roadlens.operators.ordering import with_row_index
-from roadlens.plans.turns import KEY_COLS, labelled_tracks, load_tracks
+from roadlens.plans.turns import KEY_COLS, labelled_tracks, load_tracks, raw_tracks
 from roadlens.schema import ORDER, TRACK_KEYS, TRACK_MEASUREMENTS, TURN_FEATURES
 from roadlens.session import materialize, work_dir
 from roadlens.sources.tables import read_table
@@ -56,10 +56,21 @@ def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Windows over labelled tracks.
 
-def sliding_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """10-frame windows at strides 1 and 2 of [xVelocity, yVelocity, heading_change], last-frame label."""
-    df = labelled_tracks(spark, data_dir, ["xVelocity", "yVelocity"])
-    return Q.multi_stride_windows(df, WINDOW_FEATURES, "turn_binary", 10, (1, 2))
+def sliding_sequences(spark: SparkSession, data_dir: str,
+                      max_track_rows: int = T.DEFAULT_MAX_TRACK_ROWS) -> DataFrame:
+    """10-frame windows at strides 1 and 2 of [xVelocity, yVelocity, heading_change], last-frame label.
+
+    When the longest track exceeds ``max_track_rows``, labels and windows are
+    built in halo chunks with range-bucketed track positions.
+    """
+    raw = raw_tracks(spark, data_dir, ["heading", "xVelocity", "yVelocity"])
+    if T.longest_track(raw) <= max_track_rows:
+        df = T.label_turns(T.distinct_frames(raw))
+        return Q.multi_stride_windows(df, WINDOW_FEATURES, "turn_binary", 10, (1, 2))
+    labelled = T.per_track(raw, lambda d, k: T.label_turns(d, keys=k), (1, 0), max_track_rows=0)
+    out = Q.windows_by_ranges(labelled, lambda d, k, rn, carry: Q.multi_stride_windows(
+        d, WINDOW_FEATURES, "turn_binary", 10, (1, 2), keys=k, rn_col=rn, carry=carry), 10)
+    return out.select("stride", *TRACK_KEYS, "end_frame", "features", "label")
 
 
 def _smoothed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -247,3 +247,15 @@ def test_segments_by_ranges_equal_whole_tracks(spark, sf0001):
     whole = sorted(tuple(r) for r in turns.turn_segments(spark, sf0001).collect())
     ranged = sorted(tuple(r) for r in turns.turn_segments(spark, sf0001, max_track_rows=5).collect())
     assert whole == ranged
+
+
+def test_windows_by_ranges_equal_whole_tracks(spark, sf0001):
+    from roadlens.plans import stops, turn_models
+
+    def rows(df):
+        return sorted((tuple(r[:-2]), [list(x) for x in r[-2]], r[-1]) for r in df.collect())
+
+    assert rows(turn_models.sliding_sequences(spark, sf0001)) == rows(
+        turn_models.sliding_sequences(spark, sf0001, max_track_rows=5))
+    assert rows(stops.tumbling_sequences(spark, sf0001)) == rows(
+        stops.tumbling_sequences(spark, sf0001, max_track_rows=5))
