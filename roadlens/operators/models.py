@@ -1,8 +1,9 @@
 """MLlib training, scoring and persistence.
 
-The learners are MLlib's distributed ones: gradient-boosted trees for frames
-and flattened windows (a turn flag is a two-sided threshold, which a linear
-model cannot draw), logistic regression for stop blocks and per-track aggregates.
+The learners are MLlib's distributed ones: gradient-boosted trees for frames,
+flattened turn windows and stop blocks (a turn flag is a two-sided threshold,
+which a linear model cannot draw), and logistic regression for per-track
+lane-change aggregates.
 A saved model folder holds the fitted pipeline, the scaling statistics and
 the feature order, so a new session can rebuild the exact model input.
 """
