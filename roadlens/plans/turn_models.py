@@ -78,11 +78,25 @@ def _smoothed(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.smooth_turns(T.heading_change(df))
 
 
-def smoothed_turn_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stride-2 windows of usable tracks (10+ frames), labelled by the smoothed turn flag of the last frame."""
-    df = T.filter_min_length(_smoothed(spark, data_dir), 10)
-    return Q.sliding_windows(df, WINDOW_FEATURES, "is_turning", 10, 2).select(
-        *TRACK_KEYS, "end_frame", "features", "label")
+def smoothed_turn_windows(spark: SparkSession, data_dir: str,
+                          max_track_rows: int = T.DEFAULT_MAX_TRACK_ROWS) -> DataFrame:
+    """Stride-2 windows of usable tracks (10+ frames), labelled by the smoothed turn flag of the last frame.
+
+    When the longest track exceeds ``max_track_rows``, flags and windows are
+    built in halo chunks, and track lengths come from an aggregation.
+    """
+    raw = raw_tracks(spark, data_dir, ["heading", "xVelocity", "yVelocity"])
+    if T.longest_track(raw) <= max_track_rows:
+        df = T.filter_min_length(_smoothed(spark, data_dir), 10)
+        return Q.sliding_windows(df, WINDOW_FEATURES, "is_turning", 10, 2).select(
+            *TRACK_KEYS, "end_frame", "features", "label")
+    flags = T.per_track(raw, lambda d, k: T.smooth_turns(T.heading_change(d, keys=k), keys=k), (2, 1),
+                        max_track_rows=0)
+    lengths = flags.groupBy(*TRACK_KEYS).agg(F.count(F.lit(1)).alias("frames")).filter(F.col("frames") >= 10)
+    usable = flags.join(lengths.select(*TRACK_KEYS), list(TRACK_KEYS), "left_semi")
+    out = Q.windows_by_ranges(usable, lambda d, k, rn, carry: Q.multi_stride_windows(
+        d, WINDOW_FEATURES, "is_turning", 10, (2,), keys=k, rn_col=rn, carry=carry), 10)
+    return out.select(*TRACK_KEYS, "end_frame", "features", "label")
 
 
 def sequence_summary(spark: SparkSession, data_dir: str) -> DataFrame:

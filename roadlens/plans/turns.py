@@ -69,16 +69,20 @@ def turn_segments(spark: SparkSession, data_dir: str, max_track_rows: int = T.DE
     When the longest track exceeds ``max_track_rows``, the labels come from
     halo chunks and the segment numbers from range-bucketed running totals.
     """
+    return _segmented(spark, data_dir, max_track_rows).select(*KEY_COLS, "turn_binary", "segment")
+
+
+def _segmented(spark: SparkSession, data_dir: str, max_track_rows: int) -> DataFrame:
     raw = raw_tracks(spark, data_dir, ["heading"])
     if T.longest_track(raw) <= max_track_rows:
-        return T.turn_segments(T.label_turns(T.distinct_frames(raw))).select(*KEY_COLS, "turn_binary", "segment")
+        return T.turn_segments(T.label_turns(T.distinct_frames(raw)))
     labelled = T.per_track(raw, lambda d, k: T.label_turns(d, keys=k), (1, 0), max_track_rows=0)
-    return T.turn_segments_by_ranges(labelled).select(*KEY_COLS, "turn_binary", "segment")
+    return T.turn_segments_by_ranges(labelled)
 
 
-def turn_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def turn_summary(spark: SparkSession, data_dir: str, max_track_rows: int = T.DEFAULT_MAX_TRACK_ROWS) -> DataFrame:
     """Turn, left and right frame counts and the total number of segments over all tracks."""
-    seg = T.turn_segments(labelled_tracks(spark, data_dir))
+    seg = _segmented(spark, data_dir, max_track_rows)
     per_track = seg.groupBy(*TRACK_KEYS).agg(
         F.count_if(F.col("turn_label") != "straight").alias("turns"),
         F.count_if(F.col("turn_label") == "left_turn").alias("lefts"),

@@ -259,3 +259,14 @@ def test_windows_by_ranges_equal_whole_tracks(spark, sf0001):
         turn_models.sliding_sequences(spark, sf0001, max_track_rows=5))
     assert rows(stops.tumbling_sequences(spark, sf0001)) == rows(
         stops.tumbling_sequences(spark, sf0001, max_track_rows=5))
+
+
+def test_summary_and_smoothed_windows_by_ranges(spark, sf0001):
+    from roadlens.plans import turn_models, turns
+    assert turns.turn_summary(spark, sf0001).collect() == turns.turn_summary(spark, sf0001, max_track_rows=5).collect()
+
+    def rows(df):
+        return sorted((tuple(r[:-2]), [list(x) for x in r[-2]], r[-1]) for r in df.collect())
+
+    assert rows(turn_models.smoothed_turn_windows(spark, sf0001)) == rows(
+        turn_models.smoothed_turn_windows(spark, sf0001, max_track_rows=5))
