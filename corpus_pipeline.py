@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadlens.llm.batches import broadcast_if_small
 from roadlens.llm.decontamination import without_benchmark
 from roadlens.llm.near_duplicates import near_duplicates
 from roadlens.llm.packing import pack_documents
@@ -24,7 +25,7 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of every group of near duplicates (five-word shingles, similarity of 0.8 or more)."""
-    dropped = near_duplicates(docs).where("not kept").select("doc_id")
+    dropped = broadcast_if_small(near_duplicates(docs).where("not kept").select("doc_id"), "dropped")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 

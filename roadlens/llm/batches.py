@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadlens.session import materialize
+
 # Text handled at once inside a task; the arrays built from it are a few dozen times as large.
 SLICE_BYTES = 2 << 20
 
@@ -19,6 +21,19 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
 
 
+# The most rows, of a few dozen bytes each, that are sent to every executor.
+BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(table: DataFrame, name: str) -> DataFrame:
+    """Store a narrow table of ids; joins then send it to the executors if it is small, and shuffle otherwise.
+
+    So the texts it is joined with stay where they are as long as that is cheaper.
+    """
+    stored = materialize(table, name)
+    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
                 limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into consecutive pieces of at most ``limit`` text bytes (one row at least)."""

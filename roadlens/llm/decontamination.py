@@ -15,7 +15,7 @@ import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from roadlens.llm.batches import id_and_text
+from roadlens.llm.batches import broadcast_if_small, id_and_text
 
 # One edit is allowed for so many characters of an item.
 CHARACTERS_PER_EDIT = 20
@@ -134,7 +134,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item."""
-    return docs.join(benchmark_passages(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    leaked = broadcast_if_small(benchmark_passages(docs, benchmark).select("doc_id").distinct(), "leaked")
+    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
 
 
 def leaked_documents(spark, data_dir: str) -> DataFrame:

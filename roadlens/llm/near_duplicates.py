@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.llm.batches import id_and_text, text_slices, whole_groups
+from roadlens.llm.batches import broadcast_if_small, id_and_text, text_slices, whole_groups
 from roadlens.llm.components import connected_components
 from roadlens.llm.words import mix, run_hashes, text_buffer, word_hashes, word_spans
 from roadlens.session import materialize
@@ -239,7 +239,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity_percent:
     possible = _search(members, partial(_possible_links, least=least), ["doc_id", "signature"])
     groups = connected_components(possible).select(F.col("node").alias("doc_id"), F.col("component").alias("bucket"))
 
-    grouped = materialize(texts.join(groups, "doc_id").withColumn("size", F.octet_length("text")), "candidates")
+    grouped = materialize(texts.join(broadcast_if_small(groups, "groups"), "doc_id").withColumn("size", F.octet_length("text")), "candidates")
     sizes = grouped.groupBy("bucket").agg(F.sum("size").alias("total"))
     members = _in_blocks(grouped.join(sizes, "bucket"), f"ceil(total / {BLOCK_BYTES})")
     confirm = partial(_confirmed_links, shingle_words=shingle_words, similarity_percent=similarity_percent)

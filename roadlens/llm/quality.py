@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.llm.batches import id_and_text, text_slices
+from roadlens.llm.batches import broadcast_if_small, id_and_text, text_slices
 from roadlens.llm.labels import held_out, sample
 from roadlens.llm.words import text_buffer, word_hashes, word_spans
 from roadlens.session import materialize
@@ -137,7 +137,7 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents whose quality score is high enough."""
-    rejected = score_quality(docs, labels).where(F.col("score") < ACCEPTED_SCORE)
+    rejected = broadcast_if_small(score_quality(docs, labels).where(F.col("score") < ACCEPTED_SCORE).select("doc_id"), "rejected")
     return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.llm.batches import id_and_text, text_slices
+from roadlens.llm.batches import broadcast_if_small, id_and_text, text_slices
 from roadlens.llm.words import run_hashes, text_buffer, word_hashes, word_spans
 from roadlens.session import materialize
 
@@ -135,11 +135,12 @@ def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> Da
     texts = id_and_text(docs)
     suffixes = materialize(texts.mapInArrow(partial(_suffixes, passage_words=passage_words), "prefix long, doc_id long"),
                            "suffixes")
-    shared = (suffixes.repartitionByRange("prefix", "doc_id").sortWithinPartitions("prefix", "doc_id")
-              .mapInArrow(_with_equal_neighbour, suffixes.schema))
+    shared = materialize(suffixes.repartitionByRange("prefix", "doc_id").sortWithinPartitions("prefix", "doc_id")
+                         .mapInArrow(_with_equal_neighbour, suffixes.schema), "shared")
+    holders = texts.join(broadcast_if_small(shared.select("doc_id").distinct(), "holders"), "doc_id", "left_semi")
     # At most one prefix per word of the document.
     by_document = shared.groupBy("doc_id").agg(F.collect_list("prefix").alias("prefixes"))
-    stretches = materialize(texts.join(by_document, "doc_id").mapInArrow(
+    stretches = materialize(holders.join(by_document, "doc_id").mapInArrow(
         partial(_stretches, passage_words=passage_words), "stretch long, doc_id long, word int, start int, end int"), "stretches")
     first = (stretches.groupBy("stretch").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
              .where("first_doc_id < last_doc_id").drop("last_doc_id"))
@@ -175,6 +176,7 @@ def without_repeats(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> Data
     """
     spans = (repeated_passages(docs, passage_words).groupBy("doc_id")
              .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("cuts")))
+    spans = broadcast_if_small(spans, "cuts")
     # What stands between the cuts: from the end of each to the start of the next.
     pieces = F.expr("""transform(sequence(0, size(cuts)), i -> substring(d.text,
         cast(if(i = 0, 0, cuts[greatest(i - 1, 0)].end) + 1 as int),
