@@ -10,6 +10,8 @@ are then neighbours, and a suffix unlike both neighbours is dropped.  Around
 those that remain, the match is extended to the left and right: every stretch of
 words that contains the position is compared over its full length with all
 other documents, and overlapping repeated stretches join into one passage.
+
+Exact copies of a document need no search: all of their text is a repeat.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ from roadlens.session import materialize
 
 # The shortest passage that counts, and the words by which suffixes are sorted.
 PASSAGE_WORDS = 50
-PREFIX_WORDS = 8
+PREFIX_WORDS = 16
 
 
 def _sliding(values: np.ndarray, n: int, pick) -> np.ndarray:
@@ -122,17 +124,26 @@ def _stretches(batches: Iterator[pa.RecordBatch], passage_words: int) -> Iterato
                 names=["stretch", "doc_id", "word", "start", "end"])
 
 
+def _copies(texts: DataFrame) -> DataFrame:
+    """``doc_id`` of every exact copy, with the first document that has the text."""
+    marked = texts.select("doc_id", F.md5(F.col("text").cast("binary")).alias("sum"), F.length("text").alias("size"))
+    first = marked.groupBy("sum", "size").agg(F.min("doc_id").alias("first_doc_id"), F.count("*").alias("n")).where("n > 1")
+    return marked.join(first, ["sum", "size"]).where("doc_id > first_doc_id").select("doc_id", "first_doc_id").distinct()
+
+
 def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
     """Passages of at least ``passage_words`` words that an earlier document holds too.
 
     Documents are taken in the order of ``doc_id``, so the first one with a
     passage keeps it.  Returns ``doc_id``, ``start`` and ``end`` (characters of the
-    text), ``n_words`` and ``first_doc_id`` (the smallest document that holds
-    part of the passage).  Repeats within one document are not reported.  Null
+    text), ``n_words`` and ``first_doc_id`` (the original of an exact copy, else the
+    smallest document that holds part of the passage).  Repeats within one document are not reported.  Null
     texts, texts with fewer words and an empty table give no rows; rows without a
     ``doc_id`` and other columns are ignored.
     """
-    texts = id_and_text(docs)
+    everything = id_and_text(docs)
+    copies = broadcast_if_small(_copies(everything), "copies")
+    texts = everything.join(copies, "doc_id", "left_anti")
     suffixes = materialize(texts.mapInArrow(partial(_suffixes, passage_words=passage_words), "prefix long, doc_id long"),
                            "suffixes")
     shared = materialize(suffixes.repartitionByRange("prefix", "doc_id").sortWithinPartitions("prefix", "doc_id")
@@ -147,8 +158,14 @@ def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> Da
     again = stretches.join(first, "stretch").where("doc_id > first_doc_id")
     # Sorted per document, stretches that overlap the ones before them belong to the same passage.
     runs = again.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("word", "start", "end", "first_doc_id"))).alias("s"))
-    return runs.mapInArrow(partial(_joined, passage_words=passage_words),
-                           "doc_id long, start long, end long, n_words long, first_doc_id long")
+    found = runs.mapInArrow(partial(_joined, passage_words=passage_words),
+                            "doc_id long, start long, end long, n_words long, first_doc_id long")
+    blank = F.lit(" \t\n\x0b\x0c\r")
+    whole = everything.join(copies, "doc_id").select(
+        "doc_id", (F.length("text") - F.length(F.ltrim("text", blank))).cast("long").alias("start"),
+        F.length(F.rtrim("text", blank)).cast("long").alias("end"),
+        F.size(F.split(F.trim("text", blank), r"[\x20\x09-\x0D]+")).cast("long").alias("n_words"), "first_doc_id")
+    return found.union(whole.where(F.col("n_words") >= passage_words))
 
 
 def _joined(batches: Iterator[pa.RecordBatch], passage_words: int) -> Iterator[pa.RecordBatch]:
