@@ -195,10 +195,10 @@ def without_repeats(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> Data
              .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("cuts")))
     spans = broadcast_if_small(spans, "cuts")
     # What stands between the cuts: from the end of each to the start of the next.
-    pieces = F.expr("""transform(sequence(0, size(cuts)), i -> substring(d.text,
-        cast(if(i = 0, 0, cuts[greatest(i - 1, 0)].end) + 1 as int),
-        cast(if(i = size(cuts), length(d.text), cuts[least(i, size(cuts) - 1)].start)
-             - if(i = 0, 0, cuts[greatest(i - 1, 0)].end) as int)))""")
+    pieces = F.expr("""transform(sequence(0, size(s.cuts)), i -> substring(d.text,
+        cast(if(i = 0, 0, s.cuts[greatest(i - 1, 0)].end) + 1 as int),
+        cast(if(i = size(s.cuts), length(d.text), s.cuts[least(i, size(s.cuts) - 1)].start)
+             - if(i = 0, 0, s.cuts[greatest(i - 1, 0)].end) as int)))""")
     whole = F.col("s.cuts").isNull()
     columns = {c: F.col(f"d.`{c}`") for c in docs.columns}
     columns["text"] = F.when(whole, F.col("d.text")).otherwise(F.array_join(pieces, ""))

@@ -23,7 +23,7 @@ from roadlens.llm.labels import held_out, sample
 from roadlens.llm.words import PUNCTUATION, mix, text_buffer, word_hashes, word_spans
 
 # Labelled documents that the model is fitted on, and features it may use.
-TRAINING_DOCS = 20_000
+TRAINING_DOCS = 6_000
 FEATURES = 4000
 TOXIC_SCORE = 0.5
 # Beginnings of words, in bytes, that count as features beside the whole words.
