@@ -69,7 +69,8 @@ WHOLE_NUMBER = r"^[0-9]+$"
 
 def expand_annotations(book: DataFrame, ids: str = "trackId") -> DataFrame:
     """One row per listed id of each annotation row; spacing never matters, junk items are dropped."""
-    items = book.select("*", F.explode(F.split(F.col(ids), ",")).alias("_item")).withColumn("_item", F.trim("_item"))
+    items = book.select("*", F.explode(F.split(F.col(ids), ",")).alias("_item")).withColumn(
+        "_item", F.regexp_replace("_item", r"^\s+|\s+$", ""))
     kept = items.filter(F.col("_item").rlike(WHOLE_NUMBER))
     return kept.withColumn(ids, F.col("_item").cast("long")).drop("_item")
 

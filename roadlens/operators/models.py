@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.functions.columns import decide_binary
+from roadlens.session import read_if_written
 
 FEATURES = "features_vec"
 
@@ -94,15 +95,15 @@ def save_model(model: PipelineModel, path: str, stats: DataFrame | None = None,
 def load_model(spark: SparkSession, path: str) -> tuple[PipelineModel, DataFrame | None, dict]:
     """Load what :func:`save_model` wrote: (pipeline, statistics or None, metadata)."""
     model = PipelineModel.load(f"{path}/model")
-    try:
-        stats = spark.read.parquet(f"{path}/stats")
-    except Exception:
-        stats = None
+    stats = read_if_written(spark, f"{path}/stats")
     meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
     return model, stats, meta
 
 
 def iteration_losses(model: PipelineModel, df: DataFrame) -> list[float]:
-    """Loss after each boosting iteration on ``df`` (MLlib evaluates it in one distributed pass)."""
+    """Mean logistic loss after each boosting iteration on ``df``, in one distributed pass.
+
+    MLlib reports twice the logistic loss, as its margins are half the log odds.
+    """
     gbt = model.stages[-1]
-    return list(gbt.evaluateEachIteration(df))
+    return [loss / 2 for loss in gbt.evaluateEachIteration(df)]

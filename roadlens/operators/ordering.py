@@ -53,8 +53,7 @@ def range_bounds(df: DataFrame, order: Sequence[str], buckets: int, n: int, seed
     if buckets <= 1 or n == 0:
         return []
     fraction = min(1.0, SAMPLE_PER_BUCKET * buckets / n)
-    limit = 2 * SAMPLE_PER_BUCKET * buckets
-    sample = [tuple(r) for r in df.select(*order).sample(False, fraction, seed).limit(limit).collect()]
+    sample = [tuple(r) for r in df.select(*order).sample(False, fraction, seed).collect()]
     sample.sort(key=_sort_key)
     if not sample:
         return []

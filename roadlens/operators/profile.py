@@ -63,7 +63,10 @@ def describe(df: DataFrame, columns: Sequence[str], exact: bool = True, accuracy
     qs = S.exact_quantiles(long, list(probs), written=True) if exact else \
         S.approx_quantiles(long, list(probs), accuracy)
     wide = S.quantiles_wide(qs, probs)
-    return moments.join(wide, "column").select("column", "count", "mean", "std", "min", "q25", "q50", "q75", "max")
+    # A column without finite values has no statistics, but still its row.
+    named = df.sparkSession.createDataFrame([(c,) for c in columns], "column string")
+    found = named.join(moments, "column", "left").join(wide, "column", "left")
+    return found.select("column", F.coalesce("count", F.lit(0)).cast("long").alias("count"), "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
 def label_distribution(df: DataFrame, label: str = "turn_label") -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every roadlens job relies on: AQE re-plans joins and coalesces
 # small shuffles at run time, UTC keeps timestamps stable, and the UI stays off.
@@ -64,6 +65,16 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/roadlens/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was ever written there; any other failure is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def materialize(df, name: str):
     """Write ``df`` once as Parquet in a new folder of the shared work dir and read it back.
 

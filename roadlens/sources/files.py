@@ -12,7 +12,8 @@ from roadlens.functions.columns import nan_to_null
 # Standard CSV quoting: a quote inside a value is doubled, and values holding
 # a comma, quote or line break are quoted.
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": "",
-               "positiveInf": "Infinity", "negativeInf": "-Infinity"}
+               "positiveInf": "Infinity", "negativeInf": "-Infinity",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_csv(df: DataFrame, path: str, order: Sequence[str] | None = None,

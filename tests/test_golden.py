@@ -194,3 +194,32 @@ def test_feature_presets_and_union(spark):
     other = spark.createDataFrame([(9, 5.0)], "recordingId int, heading double")
     both = C.union_recordings([df.select("recordingId", "xVelocity"), other])
     assert both.columns == ["recordingId", "xVelocity", "heading"] and both.count() == 2
+
+
+def test_listed_ids_may_stand_between_tabs(spark):
+    from roadlens.operators.labels import expand_annotations
+    rows = expand_annotations(spark.createDataFrame([("4,\t7 , x",)], "trackId string")).collect()
+    assert [r.trackId for r in rows] == [4, 7]
+
+
+def test_described_column_without_finite_values_keeps_its_row(spark):
+    from roadlens.operators.profile import describe
+    df = spark.createDataFrame([(1.0, float("nan")), (3.0, None)], "a double, b double")
+    rows = {r["column"]: r for r in describe(df, ["a", "b"]).collect()}
+    assert (rows["a"]["count"], rows["a"]["q50"]) == (2, 2.0) and (rows["b"]["count"], rows["b"]["mean"]) == (0, None)
+
+
+def test_blanks_at_the_ends_of_a_path_survive_csv(spark, tmp_path):
+    from roadlens.sources.files import CSV_OPTIONS, write_csv
+    write_csv(spark.createDataFrame([(" a ", 1)], "source_file string, frame int"), str(tmp_path / "csv"))
+    [row] = spark.read.options(**CSV_OPTIONS).csv(str(tmp_path / "csv")).collect()
+    assert row.source_file == " a "
+
+
+def test_unreadable_output_is_not_taken_for_missing_output(spark, tmp_path):
+    from roadlens.session import read_if_written
+    assert read_if_written(spark, str(tmp_path / "none")) is None
+    (tmp_path / "damaged").mkdir()
+    (tmp_path / "damaged" / "part-0.parquet").write_text("not parquet")
+    with pytest.raises(Exception):
+        read_if_written(spark, str(tmp_path / "damaged"))
