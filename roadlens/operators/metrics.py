@@ -121,14 +121,29 @@ def auc_from_groups(groups: DataFrame, group: str = "model") -> DataFrame:
 
 def binned_auc(df: DataFrame, bins: int = 1000, group: str = "model", label: str = "label",
                score: str = "score") -> DataFrame:
-    """AUC after grouping scores in [0, 1] into ``bins`` equal bins, ties within a bin counting half.
+    """AUC after grouping scores into at most ``bins`` ordered bins, ties within a bin counting half.
 
+    The edges are approximate quantiles of the positives' and of the
+    negatives' scores, so no bin holds more than about ``2 / bins`` of either
+    class beside the rows of one repeated score, however scores are spread.
     The binned table has at most ``bins`` rows per model, so its per-model
     window is small whatever the size of the log.
     """
-    b = F.least(F.greatest(F.floor(F.col(score) * bins), F.lit(0)), F.lit(bins - 1)).cast("int")
-    per = df.groupBy(group, b.alias("bin")).agg(F.count_if(F.col(label) == 1).alias("pos"),
-                                                F.count_if(F.col(label) != 1).alias("neg"))
+    per_class = bins // 2
+    probs = [i / per_class for i in range(1, per_class)]
+    positive = (F.col(label) == 1)
+    edges = (df.groupBy(group, positive.alias("_c")).agg(F.percentile_approx(score, probs, 20 * per_class).alias("_e"))
+             .groupBy(group).agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("_e")))).alias("_edges")))
+    steps = F.array(*[F.lit(1 << k) for k in range(bins.bit_length() - 1, -1, -1)])
+
+    def halve(found, step):
+        # Binary search for the number of edges below the score.
+        past = (found + step <= F.size("_edges")) & (F.get("_edges", found + step - 1) < F.col(score))
+        return F.when(past, found + step).otherwise(found)
+
+    b = F.aggregate(steps, F.lit(0), halve)
+    per = df.select(group, label, score).join(edges, group).groupBy(group, b.alias("bin")).agg(
+        F.count_if(positive).alias("pos"), F.count_if(~positive).alias("neg"))
     w = Window.partitionBy(group).orderBy(F.col("bin").desc()).rowsBetween(Window.unboundedPreceding, 0)
     per = per.withColumn("cum_pos", F.sum("pos").over(w))
     totals = per.groupBy(group).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))

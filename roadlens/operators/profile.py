@@ -60,7 +60,7 @@ def describe(df: DataFrame, columns: Sequence[str], exact: bool = True, accuracy
         F.count(F.lit(1)).cast("long").alias("count"), F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"))
     probs = {0.25: "q25", 0.5: "q50", 0.75: "q75"}
-    qs = S.exact_quantiles(long, list(probs), written=True) if exact else \
+    qs = S.exact_quantiles(long, list(probs)) if exact else \
         S.approx_quantiles(long, list(probs), accuracy)
     wide = S.quantiles_wide(qs, probs)
     # A column without finite values has no statistics, but still its row.
@@ -172,7 +172,7 @@ def quantile_timeline(df: DataFrame, value: str, label: str, bins: int = 20, exa
     long = materialize(S.to_long(df, [value], finite=False), "timeline_long")
     probs = [i / bins for i in range(bins + 1)]
     if exact:
-        qs = S.exact_quantiles(long, probs, written=True)
+        qs = S.exact_quantiles(long, probs)
     else:
         inner = S.approx_quantiles(long, probs[1:-1], accuracy)
         ends = long.groupBy("column").agg(F.min("value").alias("lo"), F.max("value").alias("hi"),

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from roadlens.functions.columns import finite_or_null
 from roadlens.operators import stats as S
-from roadlens.session import materialize
 
 
 def fit_standard(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -27,11 +26,9 @@ def fit_standard(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def fit_robust(df: DataFrame, columns: Sequence[str], exact: bool = True, accuracy: int = 10000,
                finite: bool = True) -> DataFrame:
     """(column, q25, median, q75, iqr) over the values (finite only by default); iqr 0 becomes 1."""
-    if exact:
-        df = materialize(df.select(*columns), "robust_input")
     long = S.to_long(df, columns, finite=finite)
     probs = {0.25: "q25", 0.5: "median", 0.75: "q75"}
-    qs = S.exact_quantiles(long, list(probs), written=True) if exact else \
+    qs = S.exact_quantiles(long, list(probs)) if exact else \
         S.approx_quantiles(long, list(probs), accuracy)
     wide = S.quantiles_wide(qs, probs)
     iqr = F.col("q75") - F.col("q25")

@@ -30,20 +30,20 @@ def to_long(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), fin
 
 
 def exact_quantiles(long: DataFrame, probs: Sequence[float], group: str = "column",
-                    value: str = "value", written: bool = False) -> DataFrame:
+                    value: str = "value") -> DataFrame:
     """Interpolated quantiles per group: position p (n - 1) of the sorted values.
 
-    Returns one row per (group, p) with columns group, p, q, n.  The values
-    are range-bucketed on (group, value); the per-bucket counts (one row per
-    bucket and group) locate the bucket and local rank of every needed order
-    statistic, and only those buckets are sorted.  ``written`` says that
-    ``long`` is already a written table (see
-    :func:`roadlens.session.materialize`), so it is not written again.
+    Returns one row per (group, p) with columns group, p, q, n.  Repeated
+    values are counted first, so a value that most rows share is one row from
+    then on.  The distinct values are range-bucketed on (group, value); the
+    totals per bucket and group locate the bucket and local rank of every
+    needed order statistic, and only those buckets are sorted.
     """
     spark = long.sparkSession
-    tagged, _ = with_buckets(long.select(group, value), [group, value], written=written)
+    counts = long.groupBy(group, value).agg(F.count("*").alias("_rows"))
+    tagged, _ = with_buckets(counts, [group, value])
     sizes = sorted((r["_rl_bucket"], r[group], r["_n"]) for r in
-                   tagged.groupBy("_rl_bucket", group).agg(F.count(F.lit(1)).alias("_n")).collect())
+                   tagged.groupBy("_rl_bucket", group).agg(F.sum("_rows").alias("_n")).collect())
     runs: dict = {}
     for bucket, g, n in sizes:
         runs.setdefault(g, []).append((bucket, n))
@@ -67,11 +67,12 @@ def exact_quantiles(long: DataFrame, probs: Sequence[float], group: str = "colum
         return spark.createDataFrame([], f"{group} string, p double, q double, n long")
     gtype = long.schema[group].dataType.simpleString()
     want_df = spark.createDataFrame(sorted(wanted), f"_rl_bucket int, {group} {gtype}, _r long")
-    local = Window.partitionBy("_rl_bucket", group).orderBy(value)
+    local = Window.partitionBy("_rl_bucket", group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     buckets = sorted({b for b, _, _ in wanted})
     picked = (tagged.filter(F.col("_rl_bucket").isin(buckets))
-              .withColumn("_r", F.row_number().over(local).cast("long"))
-              .join(F.broadcast(want_df), ["_rl_bucket", group, "_r"]))
+              .withColumn("_last", F.sum("_rows").over(local))
+              .join(F.broadcast(want_df), ["_rl_bucket", group])
+              .filter((F.col("_r") <= F.col("_last")) & (F.col("_r") > F.col("_last") - F.col("_rows"))))
     # One row per (group, p): the number of groups times the number of probabilities.
     t = spark.createDataFrame(targets, f"{group} {gtype}, p double, n long, frac double, "
                                        "_b_lo int, _r_lo long, _b_hi int, _r_hi long")

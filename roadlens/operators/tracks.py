@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions.columns import clip, nan_to_null, wrap_degrees
-from roadlens.operators.ordering import with_row_index, with_running_totals
 from roadlens.schema import ORDER, TRACK_KEYS
 
 
@@ -96,20 +95,6 @@ def turn_segments(df: DataFrame, flag: str = "turn_binary", out: str = "segment"
             .drop("_seg_change"))
 
 
-def turn_segments_by_ranges(df: DataFrame, flag: str = "turn_binary", out: str = "segment",
-                            keys: Sequence[str] = TRACK_KEYS, order: str = ORDER) -> DataFrame:
-    """:func:`turn_segments` for tracks too long for one task.
-
-    The start flags read one row back, so they come from halo chunks; the
-    segment number is a running total of the flags, taken with the
-    range-bucketed helper, so no track is gathered in one task.
-    """
-    starts = chunked_track_windows(df, lambda d, k: segment_starts(d, flag, "_seg_change", k, order), 1, 0,
-                                   keys=keys, order=order)
-    run = with_running_totals(starts, [order], {"_seg_run": "_seg_change"}, group_cols=keys)
-    return run.withColumn(out, (F.col("_seg_run") + 1).cast("int")).drop("_seg_change", "_seg_run")
-
-
 def kinematic_features(df: DataFrame, keys: Sequence[str] = TRACK_KEYS, order: str = ORDER) -> DataFrame:
     """total_velocity, total_acceleration, heading_change_rate, turning_radius, angular_velocity.
 
@@ -219,66 +204,3 @@ def engineer_turn_features(df: DataFrame, keys: Sequence[str] = TRACK_KEYS, orde
     out = trajectory_features(out, keys=keys, order=order)
     out = rolling_stats(out, keys=keys, order=order)
     return savgol_smooth(out, keys=keys, order=order)
-
-
-# ---------------------------------------------------------------------------
-# Tracks too long for one task.
-
-# Rows of context a feature chain reads before and after a row: the turn
-# feature chain looks back four rows (Savitzky-Golay over a second difference)
-# and ahead two.
-TURN_FEATURE_REACH = (4, 2)
-DEFAULT_MAX_TRACK_ROWS = 2_000_000
-DEFAULT_CHUNK_ROWS = 500_000
-
-
-def longest_track(df: DataFrame, keys: Sequence[str] = TRACK_KEYS) -> int:
-    """Row count of the longest track (an aggregation combined map-side)."""
-    top = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
-    return int(top or 0)
-
-
-def chunked_track_windows(df: DataFrame, chain, before: int, after: int, chunk_rows: int = DEFAULT_CHUNK_ROWS,
-                          keys: Sequence[str] = TRACK_KEYS, order: str = ORDER) -> DataFrame:
-    """Apply a per-track window ``chain(df, keys)`` in chunks of ``chunk_rows`` rows of each track.
-
-    Rows get their position in the global (keys, order) order from the
-    range-bucketed row index, so no track is ever gathered in one task.  Each
-    chunk also receives copies of the ``before`` rows preceding it and the
-    ``after`` rows following it; the chain runs over (keys, chunk) and only a
-    chunk's own rows are kept.  The result equals the unchunked chain whenever
-    the chain reads at most ``before`` rows back and ``after`` rows ahead.
-    """
-    if not (0 <= before < chunk_rows and 0 <= after < chunk_rows):
-        raise ValueError("the halo must be shorter than a chunk")
-    ranked = with_row_index(df, [*keys, order], "_ix")
-    pos = F.col("_ix") % F.lit(chunk_rows)
-    chunk = F.floor(F.col("_ix") / F.lit(chunk_rows)).cast("long")
-    copies = F.array(
-        F.struct(chunk.alias("c"), F.lit(True).alias("own")),
-        F.when(pos >= F.lit(chunk_rows - before), F.struct((chunk + 1).alias("c"), F.lit(False).alias("own"))),
-        F.when(pos < F.lit(after), F.struct((chunk - 1).alias("c"), F.lit(False).alias("own"))))
-    spread = (ranked.select("*", F.explode(F.filter(copies, lambda s: s.isNotNull())).alias("_cp"))
-              .withColumn("_chunk", F.col("_cp.c")).withColumn("_own", F.col("_cp.own")).drop("_cp", "_ix"))
-    out = chain(spread, (*keys, "_chunk"))
-    return out.filter(F.col("_own")).drop("_chunk", "_own")
-
-
-def per_track(df: DataFrame, chain, reach: tuple[int, int], keys: Sequence[str] = TRACK_KEYS,
-              order: str = ORDER, max_track_rows: int = DEFAULT_MAX_TRACK_ROWS,
-              chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
-    """Deduplicate and run a bounded-reach per-track chain, choosing the plan by the longest track.
-
-    Tracks that fit one task take the single-shuffle path (hash on the track
-    keys, one sort).  When the longest track exceeds ``max_track_rows`` the
-    rows are deduplicated on the full key and processed in halo chunks.
-    """
-    if longest_track(df, keys) <= max_track_rows:
-        return chain(distinct_frames(df, keys, order), tuple(keys))
-    deduped = df.dropDuplicates([*keys, order])
-    return chunked_track_windows(deduped, chain, reach[0], reach[1], chunk_rows, keys, order)
-
-
-def turn_feature_chain(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """heading_change followed by :func:`engineer_turn_features` over the given track keys."""
-    return engineer_turn_features(heading_change(df, keys=keys), keys=keys)

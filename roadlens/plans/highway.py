@@ -12,6 +12,7 @@ from roadlens.operators import models as ML
 from roadlens.operators import scaling as N
 from roadlens.operators import sequences as Q
 from roadlens.operators import splits as O
+from roadlens.operators.ordering import with_row_index
 from roadlens.operators.tracks import distinct_frames, nan_as_null
 from roadlens.schema import HIGHWAY_CONTEXT_COLUMNS, HIGHWAY_KEYS, HIGHWAY_MOTION, ORDER
 from roadlens.session import materialize, work_dir
@@ -57,6 +58,26 @@ def offset_track_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.offset_ids(_highway(spark, data_dir))
 
 
+def highway_pool_build(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """All highway files as one written table: vehicles numbered 1, 2, 3 ... by file and id, with a lane-change flag.
+
+    The rows and vehicles per file, and overall with a NULL file, are written beside it.
+    """
+    target = path or work_dir(spark, "highway_pool")
+    rows = read_table(spark, data_dir, "highway_files").select(*HW_KEY_COLS, *HIGHWAY_MOTION, "laneId")
+    frames = nan_as_null(distinct_frames(rows, HIGHWAY_KEYS), HIGHWAY_MOTION)
+    changed = F.coalesce((F.min("laneId") < F.max("laneId")).cast("int"), F.lit(0))
+    vehicles = frames.groupBy(*HIGHWAY_KEYS).agg(changed.alias("lane_change"), F.count("*").alias("rows"))
+    vehicles = materialize(with_row_index(vehicles, HIGHWAY_KEYS, "pool_id").withColumn("pool_id", F.col("pool_id") + 1),
+                           "highway_vehicles")
+    pool = frames.join(vehicles, list(HIGHWAY_KEYS)).select(
+        "pool_id", *HW_KEY_COLS, *HIGHWAY_MOTION, "lane_change")
+    pool.write.mode("overwrite").parquet(f"{target}/frames")
+    report = vehicles.rollup("source_file").agg(F.sum("rows").alias("rows"), F.count("*").alias("vehicles"))
+    report.write.mode("overwrite").parquet(f"{target}/files")
+    return spark.read.parquet(f"{target}/frames")
+
+
 def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Velocities and accelerations scaled to [0, 1] over distinct rows."""
     frames = distinct_frames(_highway(spark, data_dir).select(*HW_KEY_COLS, *MINMAX_COLUMNS), HIGHWAY_KEYS)
@@ -89,6 +110,17 @@ def lane_sequence_export(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 
+HIGHWAY_POOL_BUILD_SQL = f"""
+WITH vehicles AS (
+  SELECT source_file, id, ROW_NUMBER() OVER (ORDER BY source_file, id) AS pool_id,
+    CAST(COUNT(DISTINCT laneId) > 1 AS INTEGER) AS lane_change
+  FROM highway_files GROUP BY source_file, id
+), frames AS (SELECT DISTINCT ON (source_file, id, frame) * FROM highway_files)
+SELECT pool_id, source_file, id, frame, {", ".join(f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" for c in HIGHWAY_MOTION)},
+  lane_change
+FROM frames JOIN vehicles USING (source_file, id)
+"""
+
 LANE_CHANGE_DIRECTION_SQL = """
 WITH v AS (
   SELECT source_file, id, arg_min(laneId, frame) AS first_lane, arg_max(laneId, frame) AS last_lane

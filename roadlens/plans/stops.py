@@ -14,8 +14,8 @@ from roadlens.operators import scaling as N
 from roadlens.operators import smote as SM
 from roadlens.operators import sequences as Q
 from roadlens.operators import splits as O
-from roadlens.operators.tracks import DEFAULT_MAX_TRACK_ROWS, distinct_frames, longest_track, nan_as_null
-from roadlens.plans.turns import DISTINCT_TRACKS_SQL, KEY_COLS, load_tracks, raw_tracks
+from roadlens.operators.tracks import distinct_frames, nan_as_null
+from roadlens.plans.turns import DISTINCT_TRACKS_SQL, KEY_COLS, load_tracks
 from roadlens.schema import STOP_FEATURES, TRACK_COLUMNS, TRACK_KEYS, TRACK_MEASUREMENTS
 from roadlens.session import work_dir
 from roadlens.sources.tables import read_table
@@ -51,22 +51,30 @@ def _labelled_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_stops(tracks, read_table(spark, data_dir, "stop_book"))
 
 
-def tumbling_sequences(spark: SparkSession, data_dir: str, max_track_rows: int = DEFAULT_MAX_TRACK_ROWS) -> DataFrame:
-    """Disjoint 10-frame blocks per track of unscaled stop features, labelled by their first frame.
-
-    When the longest track exceeds ``max_track_rows``, blocks are built in halo
-    chunks with range-bucketed track positions.
-    """
-    raw = raw_tracks(spark, data_dir, TRACK_MEASUREMENTS)
-    book = read_table(spark, data_dir, "stop_book")
-    if longest_track(raw) <= max_track_rows:
-        # The label join keeps the rows clustered on the track keys, so the
-        # block window needs no further shuffle.
-        return Q.tumbling_blocks(label_stops(distinct_frames(raw), book), STOP_FEATURES, STOP_LABEL, 10)
-    labelled = label_stops(raw.dropDuplicates(KEY_COLS), book)
-    out = Q.windows_by_ranges(labelled, lambda d, k, rn, carry: Q.tumbling_blocks(
-        d, STOP_FEATURES, STOP_LABEL, 10, keys=k, rn_col=rn, carry=carry), 10)
-    return out.select(*TRACK_KEYS, "start_frame", "features", "label")
+def tumbling_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Disjoint 10-frame blocks per track of unscaled stop features, labelled by their first frame."""
+    # The label join keeps the rows clustered on the track keys, so the block window needs no further shuffle.
+    return Q.tumbling_blocks(_labelled_distinct(spark, data_dir), STOP_FEATURES, STOP_LABEL, 10)
+
+
+def stop_book_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct annotated id and interval: how often it is listed, how many frames it marks, or why none."""
+    interval = ["recordingId", "item", "initial_frame", "ending_frame"]
+    items = read_table(spark, data_dir, "stop_book").withColumn("item", F.explode(F.split("trackId", ",")))
+    items = items.withColumn("item", F.regexp_replace("item", r"^[ \t\r\n]+|[ \t\r\n]+$", "")).filter("item <> ''")
+    listed = (items.groupBy(*interval).agg(F.count("*").alias("listed"))
+              .withColumn("_id", F.when(F.col("item").rlike(L.WHOLE_NUMBER), F.col("item").try_cast("long"))))
+    frames = read_table(spark, data_dir, "track_frames").select(*KEY_COLS).distinct()
+    tracks = frames.select("recordingId", F.col("trackId").alias("_id")).distinct().withColumn("_known", F.lit(True))
+    inside = (listed.filter("ending_frame >= initial_frame")
+              .join(frames.withColumnRenamed("trackId", "_id"), ["recordingId", "_id"])
+              .filter(F.col("frame").between(F.col("initial_frame"), F.col("ending_frame")))
+              .groupBy(*interval).agg(F.count("*").alias("frames")))
+    problem = (F.when(~F.col("item").rlike(L.WHOLE_NUMBER), "bad_id").when(F.col("ending_frame").isNull(), "no_end")
+               .when(F.col("ending_frame") < F.col("initial_frame"), "reversed").when(F.col("_known").isNull(), "no_track")
+               .when(F.col("frames").isNull(), "no_frame"))
+    return (listed.join(tracks, ["recordingId", "_id"], "left").join(inside, interval, "left")
+            .select(*interval, "listed", F.coalesce("frames", F.lit(0)).cast("long").alias("frames"), problem.alias("problem")))
 
 
 def chronological(spark: SparkSession, data_dir: str, columns=TRACK_MEASUREMENTS) -> DataFrame:
@@ -149,6 +157,27 @@ def split_by_recording(spark: SparkSession, data_dir: str, test_recordings=(7,))
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 
+STOP_BOOK_AUDIT_SQL = r"""
+WITH items AS (
+  SELECT recordingId, initial_frame, ending_frame,
+    regexp_replace(unnest(string_split(trackId, ',')), '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS item
+  FROM stop_book
+), listed AS (
+  SELECT recordingId, item, initial_frame, ending_frame, COUNT(*) AS listed FROM items WHERE item <> '' GROUP BY ALL
+), counted AS (
+  SELECT l.*, regexp_full_match(item, '[0-9]+') AS is_id,
+    (SELECT COUNT(*) FROM track_frames t WHERE t.recordingId = l.recordingId AND t.trackId = TRY_CAST(item AS BIGINT)) AS rows,
+    (SELECT COUNT(DISTINCT frame) FROM track_frames t WHERE t.recordingId = l.recordingId
+       AND t.trackId = TRY_CAST(item AS BIGINT) AND t.frame BETWEEN l.initial_frame AND l.ending_frame) AS inside
+  FROM listed l
+)
+SELECT recordingId, item, initial_frame, ending_frame, listed,
+  CASE WHEN is_id THEN inside ELSE 0 END AS frames,
+  CASE WHEN NOT is_id THEN 'bad_id' WHEN ending_frame IS NULL THEN 'no_end' WHEN ending_frame < initial_frame THEN 'reversed'
+       WHEN rows = 0 THEN 'no_track' WHEN inside = 0 THEN 'no_frame' END AS problem
+FROM counted
+"""
+
 EXPAND_ANNOTATIONS_SQL = """
 WITH items AS (
   SELECT recordingId, trim(unnest(string_split(trackId, ','))) AS item, initial_frame, ending_frame

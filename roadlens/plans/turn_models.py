@@ -20,7 +20,7 @@ from roadlens.operators import sequences as Q
 from roadlens.operators import splits as O
 from roadlens.operators import tracks as T
 from roadlens.operators.ordering import with_row_index
-from roadlens.plans.turns import KEY_COLS, labelled_tracks, load_tracks, raw_tracks
+from roadlens.plans.turns import KEY_COLS, labelled_tracks, load_tracks
 from roadlens.schema import ORDER, TRACK_KEYS, TRACK_MEASUREMENTS, TURN_FEATURES
 from roadlens.session import materialize, work_dir
 from roadlens.sources.tables import read_table
@@ -56,21 +56,10 @@ def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Windows over labelled tracks.
 
-def sliding_sequences(spark: SparkSession, data_dir: str,
-                      max_track_rows: int = T.DEFAULT_MAX_TRACK_ROWS) -> DataFrame:
-    """10-frame windows at strides 1 and 2 of [xVelocity, yVelocity, heading_change], last-frame label.
-
-    When the longest track exceeds ``max_track_rows``, labels and windows are
-    built in halo chunks with range-bucketed track positions.
-    """
-    raw = raw_tracks(spark, data_dir, ["heading", "xVelocity", "yVelocity"])
-    if T.longest_track(raw) <= max_track_rows:
-        df = T.label_turns(T.distinct_frames(raw))
-        return Q.multi_stride_windows(df, WINDOW_FEATURES, "turn_binary", 10, (1, 2))
-    labelled = T.per_track(raw, lambda d, k: T.label_turns(d, keys=k), (1, 0), max_track_rows=0)
-    out = Q.windows_by_ranges(labelled, lambda d, k, rn, carry: Q.multi_stride_windows(
-        d, WINDOW_FEATURES, "turn_binary", 10, (1, 2), keys=k, rn_col=rn, carry=carry), 10)
-    return out.select("stride", *TRACK_KEYS, "end_frame", "features", "label")
+def sliding_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """10-frame windows at strides 1 and 2 of [xVelocity, yVelocity, heading_change], last-frame label."""
+    df = labelled_tracks(spark, data_dir, ["xVelocity", "yVelocity"])
+    return Q.multi_stride_windows(df, WINDOW_FEATURES, "turn_binary", 10, (1, 2))
 
 
 def _smoothed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,25 +67,16 @@ def _smoothed(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.smooth_turns(T.heading_change(df))
 
 
-def smoothed_turn_windows(spark: SparkSession, data_dir: str,
-                          max_track_rows: int = T.DEFAULT_MAX_TRACK_ROWS) -> DataFrame:
+def smoothed_turn_windows(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
     """Stride-2 windows of usable tracks (10+ frames), labelled by the smoothed turn flag of the last frame.
 
-    When the longest track exceeds ``max_track_rows``, flags and windows are
-    built in halo chunks, and track lengths come from an aggregation.
+    The counts of :func:`sequence_summary` are written to ``report_path``.
     """
-    raw = raw_tracks(spark, data_dir, ["heading", "xVelocity", "yVelocity"])
-    if T.longest_track(raw) <= max_track_rows:
-        df = T.filter_min_length(_smoothed(spark, data_dir), 10)
-        return Q.sliding_windows(df, WINDOW_FEATURES, "is_turning", 10, 2).select(
-            *TRACK_KEYS, "end_frame", "features", "label")
-    flags = T.per_track(raw, lambda d, k: T.smooth_turns(T.heading_change(d, keys=k), keys=k), (2, 1),
-                        max_track_rows=0)
-    lengths = flags.groupBy(*TRACK_KEYS).agg(F.count(F.lit(1)).alias("frames")).filter(F.col("frames") >= 10)
-    usable = flags.join(lengths.select(*TRACK_KEYS), list(TRACK_KEYS), "left_semi")
-    out = Q.windows_by_ranges(usable, lambda d, k, rn, carry: Q.multi_stride_windows(
-        d, WINDOW_FEATURES, "is_turning", 10, (2,), keys=k, rn_col=rn, carry=carry), 10)
-    return out.select(*TRACK_KEYS, "end_frame", "features", "label")
+    report = report_path or work_dir(spark, "smoothed_windows_report")
+    sequence_summary(spark, data_dir).write.mode("overwrite").parquet(report)
+    df = T.filter_min_length(_smoothed(spark, data_dir), 10)
+    return Q.sliding_windows(df, WINDOW_FEATURES, "is_turning", 10, 2).select(
+        *TRACK_KEYS, "end_frame", "features", "label")
 
 
 def sequence_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,7 +160,7 @@ def engineer_split(spark: SparkSession, train_path: str, test_path: str) -> Data
     test = spark.read.parquet(test_path).withColumn("split", F.lit("test"))
     rows = train.unionByName(test).select(*KEY_COLS, "split", "turn_binary", "heading_change",
                                           *[F.col(c).cast("double").alias(c) for c in TRACK_MEASUREMENTS])
-    feats = T.per_track(rows, lambda d, k: T.engineer_turn_features(d, keys=k), T.TURN_FEATURE_REACH)
+    feats = T.engineer_turn_features(T.distinct_frames(rows))
     return feats.select(*KEY_COLS, "split", "turn_binary", *TURN_FEATURES)
 
 

@@ -12,8 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadlens.operators import clean as C
 from roadlens.operators import tracks as T
-from roadlens.schema import ORDER, TRACK_KEYS, TRACK_MEASUREMENTS
+from roadlens.schema import FEATURE_PRESETS, ORDER, TRACK_KEYS, TRACK_MEASUREMENTS
 from roadlens.sources.tables import read_table
 
 KEY_COLS = [*TRACK_KEYS, ORDER]
@@ -36,8 +37,8 @@ def load_tracks(spark: SparkSession, data_dir: str, columns: Sequence[str] = TRA
     return T.distinct_frames(raw_tracks(spark, data_dir, columns, extra))
 
 
-def _kinematics(df: DataFrame, keys) -> DataFrame:
-    return T.kinematic_features(T.heading_change(df, keys=keys), keys=keys)
+def _kinematics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.kinematic_features(T.heading_change(load_tracks(spark, data_dir, KINEMATIC_INPUTS)))
 
 
 def labelled_tracks(spark: SparkSession, data_dir: str, columns: Sequence[str] = ("heading",),
@@ -63,26 +64,18 @@ def label_turns_smoothed(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.select(*KEY_COLS, "heading_change", "smooth_heading_change", "is_turning")
 
 
-def turn_segments(spark: SparkSession, data_dir: str, max_track_rows: int = T.DEFAULT_MAX_TRACK_ROWS) -> DataFrame:
-    """Runs of equal turn flag numbered from 1 within each track.
-
-    When the longest track exceeds ``max_track_rows``, the labels come from
-    halo chunks and the segment numbers from range-bucketed running totals.
-    """
-    return _segmented(spark, data_dir, max_track_rows).select(*KEY_COLS, "turn_binary", "segment")
+def _segmented(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.turn_segments(labelled_tracks(spark, data_dir))
 
 
-def _segmented(spark: SparkSession, data_dir: str, max_track_rows: int) -> DataFrame:
-    raw = raw_tracks(spark, data_dir, ["heading"])
-    if T.longest_track(raw) <= max_track_rows:
-        return T.turn_segments(T.label_turns(T.distinct_frames(raw)))
-    labelled = T.per_track(raw, lambda d, k: T.label_turns(d, keys=k), (1, 0), max_track_rows=0)
-    return T.turn_segments_by_ranges(labelled)
+def turn_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of equal turn flag numbered from 1 within each track."""
+    return _segmented(spark, data_dir).select(*KEY_COLS, "turn_binary", "segment")
 
 
-def turn_summary(spark: SparkSession, data_dir: str, max_track_rows: int = T.DEFAULT_MAX_TRACK_ROWS) -> DataFrame:
+def turn_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn, left and right frame counts and the total number of segments over all tracks."""
-    seg = _segmented(spark, data_dir, max_track_rows)
+    seg = _segmented(spark, data_dir)
     per_track = seg.groupBy(*TRACK_KEYS).agg(
         F.count_if(F.col("turn_label") != "straight").alias("turns"),
         F.count_if(F.col("turn_label") == "left_turn").alias("lefts"),
@@ -107,32 +100,38 @@ KINEMATIC_INPUTS = ("heading", "xVelocity", "yVelocity", "xAcceleration", "yAcce
 
 def kinematic_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clipped speed, acceleration magnitude, heading change rate, turning radius and angular velocity."""
-    df = T.per_track(raw_tracks(spark, data_dir, KINEMATIC_INPUTS), _kinematics, (2, 0))
+    df = _kinematics(spark, data_dir)
     return df.select(*KEY_COLS, "total_velocity", "total_acceleration", "heading_change_rate",
                      "turning_radius", "angular_velocity")
 
 
 def trajectory_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and second position differences and clipped path curvature."""
-    df = T.per_track(raw_tracks(spark, data_dir, ["xCenter", "yCenter"]),
-                     lambda d, k: T.trajectory_features(d, keys=k), (2, 0))
+    df = T.trajectory_features(load_tracks(spark, data_dir, ["xCenter", "yCenter"]))
     return df.select(*KEY_COLS, "dx", "dy", "ddx", "ddy", "curvature")
 
 
 def rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centred 5-frame mean, sample std and max of heading change, speed and angular velocity."""
-    df = T.per_track(raw_tracks(spark, data_dir, KINEMATIC_INPUTS),
-                     lambda d, k: T.rolling_stats(_kinematics(d, k), keys=k), (3, 2))
+    df = T.rolling_stats(_kinematics(spark, data_dir))
     return df.select(*KEY_COLS, *[f"{c}_{s}" for c in T.ROLLING_COLUMNS for s in ("mean", "std", "max")])
 
 
 def savgol_smooth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Savitzky-Golay smoothing (5 points, quadratic, edges repeated) of four kinematic columns."""
-    df = T.per_track(raw_tracks(spark, data_dir, KINEMATIC_INPUTS),
-                     lambda d, k: T.savgol_smooth(_kinematics(d, k), keys=k), (4, 2))
+    df = T.savgol_smooth(_kinematics(spark, data_dir))
     return df.select(*KEY_COLS, *T.SMOOTHED_COLUMNS)
 
 
+def select_features(spark: SparkSession, data_dir: str, features: str = "engineered") -> DataFrame:
+    """A named feature set per frame with its keys and turn flag; infinite values are 0, NaN is NULL."""
+    labelled = labelled_tracks(spark, data_dir, TRACK_MEASUREMENTS)
+    df = T.rolling_stats(T.trajectory_features(T.kinematic_features(labelled)))
+    keep = [*KEY_COLS, "turn_binary"]
+    picked = C.select_features(df, features, keep)
+    return C.sanitize_nonfinite(picked, [c for c in picked.columns if c not in keep])
+
+
 def filter_min_length(spark: SparkSession, data_dir: str, min_frames: int = 10) -> DataFrame:
     """Frames of the tracks with at least ``min_frames`` distinct frames."""
     df = T.filter_min_length(load_tracks(spark, data_dir, []), min_frames)
@@ -310,6 +309,17 @@ FROM k
 WINDOW w AS (PARTITION BY recordingId, trackId ORDER BY frame ROWS BETWEEN 2 PRECEDING AND 2 FOLLOWING)
 """
 
+SELECT_FEATURES_SQL = f"""
+WITH {DISTINCT_TRACKS_SQL}
+SELECT recordingId, trackId, frame, turn_binary, {", ".join(
+    f"CASE WHEN isnan({c}) OR CAST({c} AS VARCHAR) ILIKE '%nan' THEN NULL WHEN isinf({c}) THEN 0 ELSE {c} END AS {c}"
+    for c in FEATURE_PRESETS["engineered"])}
+FROM labelled
+JOIN ({KINEMATIC_FEATURES_SQL}) USING (recordingId, trackId, frame)
+JOIN ({TRAJECTORY_FEATURES_SQL}) USING (recordingId, trackId, frame)
+JOIN ({ROLLING_STATS_SQL}) USING (recordingId, trackId, frame)
+"""
+
 SAVGOL_SMOOTH_SQL = f"""
 WITH {DISTINCT_TRACKS_SQL}, {KINEMATICS_SQL}, k AS (
   SELECT recordingId, trackId, frame,

@@ -55,14 +55,12 @@ TURN_LABELS = ("left_turn", "right_turn", "straight")
 DERIVED_TURN_FEATURES = TURN_FEATURES[1:]
 
 # Named feature sets of the turn and stop models:
-#   engineered - heading change and the fifteen derived features,
-#   kinematic  - heading, heading change, lon/lat velocity and acceleration, and the fifteen derived features,
-#   stop       - the ten raw position, velocity and acceleration columns of the stop model,
+#   engineered - heading, heading change, lon/lat velocity and acceleration, and the fifteen derived features,
+#   raw        - the ten position, velocity and acceleration columns of the stop model,
 #   minimal    - x and y velocity and the heading change of the window models.
 FEATURE_PRESETS = {
-    "engineered": TURN_FEATURES,
-    "kinematic": ("heading", "heading_change", "lonVelocity", "latVelocity", "lonAcceleration", "latAcceleration")
+    "engineered": ("heading", "heading_change", "lonVelocity", "latVelocity", "lonAcceleration", "latAcceleration")
     + DERIVED_TURN_FEATURES,
-    "stop": STOP_FEATURES,
+    "raw": STOP_FEATURES,
     "minimal": ("xVelocity", "yVelocity", "heading_change"),
 }

@@ -8,7 +8,8 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("track_frames", "stop_book", "highway_frames", "feed_rows", "prediction_log", "track_csv_lines")
+TABLES = ("track_frames", "stop_book", "highway_frames", "feed_rows", "prediction_log", "track_csv_lines",
+          "highway_files")
 
 
 def duck(sql: str, data_dir: str) -> pd.DataFrame:

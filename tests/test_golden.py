@@ -185,12 +185,16 @@ def test_f_survival_matches_closed_form():
 def test_feature_presets_and_union(spark):
     from roadlens.operators import clean as C
     from roadlens.schema import FEATURE_PRESETS
-    assert len(FEATURE_PRESETS["kinematic"]) == 21 and len(FEATURE_PRESETS["engineered"]) == 16
+    assert len(FEATURE_PRESETS["engineered"]) == 21 and len(FEATURE_PRESETS["raw"]) == 10
     df = spark.createDataFrame([(1, 2, 0.5, 1.5, 1)], "recordingId int, trackId bigint, xVelocity double, "
                                                        "yVelocity double, turn_binary int")
     df = df.withColumn("heading_change", F.lit(3.0))
     out = C.select_features(df, "minimal", keep=["recordingId", "trackId", "turn_binary"])
     assert out.columns == ["recordingId", "trackId", "turn_binary", "xVelocity", "yVelocity", "heading_change"]
+    assert C.select_features(df, "all").columns == ["xVelocity", "yVelocity", "heading_change"]
+    for features in ("unknown", "raw"):
+        with pytest.raises(ValueError):
+            C.select_features(df, features)
     other = spark.createDataFrame([(9, 5.0)], "recordingId int, heading double")
     both = C.union_recordings([df.select("recordingId", "xVelocity"), other])
     assert both.columns == ["recordingId", "xVelocity", "heading"] and both.count() == 2

@@ -105,8 +105,8 @@ def _segment_distance(s, x, z):
 
 
 # Track CSV files made up for the test: a good file, one with reordered columns and
-# an integral 3.0 id, one with a non-numeric token, one with an extra field, a
-# header-only file and a metadata file that the pattern must skip.
+# an integral 3.0 id, one with a non-numeric token, one with an extra field, one
+# with an id above 32 bits, one with a data line that starts with a letter, a header-only file and a metadata file that the pattern must skip.
 HEADER = "recordingId,trackId,frame,trackLifetime,xCenter,yCenter,heading,xVelocity,yVelocity,xAcceleration," \
          "yAcceleration,lonVelocity,latVelocity,lonAcceleration,latAcceleration"
 REORDERED = "trackId,recordingId,frame,trackLifetime,xCenter,yCenter,heading,xVelocity,yVelocity,xAcceleration," \
@@ -117,6 +117,8 @@ FILES = {
     "/in/000003_tracks.csv": [HEADER, "3,1,10,0,1,2,abc,4,5,6,7,8,9,10,11", "3,1,11,1,1,2,3,4,5,6,7,8,9,10,11"],
     "/in/000004_tracks.csv": [HEADER, "4,1,10,0,1,2,3,4,5,6,7,8,9,10,11,12"],
     "/in/000005_tracks.csv": [HEADER],
+    "/in/000007_tracks.csv": [HEADER, "7,3000000000,10,0,1,2,3,4,5,6,7,8,9,10,11"],
+    "/in/000008 b_tracks.csv": [HEADER, "x8,1,10,0,1,2,3,4,5,6,7,8,9,10,11", "8,1,10,0,1,2,3,4,5,6,7,8,9,10,11"],
     "/in/000006_recordingMeta.csv": ["id,duration", "6,100"],
 }
 
@@ -125,7 +127,8 @@ def test_ingest_rejects_whole_files(spark):
     lines = [(f, i + 1, line) for f, ls in FILES.items() for i, line in enumerate(ls)]
     parsed = I.parse_track_lines(spark.createDataFrame(lines, "file_name string, line_no int, line string"))
     rejected = {r["file_name"]: (r["data_lines"], r["bad_lines"]) for r in I.rejected_files(parsed).collect()}
-    assert rejected == {"/in/000003_tracks.csv": (2, 1), "/in/000004_tracks.csv": (1, 1)}
+    assert rejected == {"/in/000003_tracks.csv": (2, 1), "/in/000004_tracks.csv": (1, 1),
+                        "/in/000007_tracks.csv": (1, 1), "/in/000008 b_tracks.csv": (2, 1)}
     rows = I.accepted_rows(parsed).collect()
     assert sorted((r["file_id"], r["recordingId"], r["trackId"], r["frame"]) for r in rows) == [
         ("000001_tracks", 1, 1, 10), ("000001_tracks", 1, 1, 11), ("000002_tracks", 2, 3, 10)]
@@ -211,25 +214,6 @@ def test_feed_monitor_matches_batch_rules_and_survives_restart(spark):
     assert again == len(want)
 
 
-def test_halo_chunks_equal_whole_tracks(spark, sf0001):
-    from roadlens.operators import tracks as T
-    from roadlens.plans.turns import load_tracks
-    from roadlens.schema import TURN_FEATURES
-    tracks = load_tracks(spark, sf0001)
-    whole = T.turn_feature_chain(tracks, T.TRACK_KEYS).select("recordingId", "trackId", "frame", *TURN_FEATURES)
-    # Chunks of 7 rows put a chunk edge every few frames of every track.
-    chunked = T.chunked_track_windows(tracks, T.turn_feature_chain, *T.TURN_FEATURE_REACH, chunk_rows=7).select(
-        "recordingId", "trackId", "frame", *TURN_FEATURES)
-    a = sorted(tuple(r) for r in whole.collect())
-    b = sorted(tuple(r) for r in chunked.collect())
-    assert len(a) == len(b)
-    for x, y in zip(a, b):
-        assert x[:3] == y[:3]
-        assert all((u is None and v is None) or abs(u - v) <= 1e-9 * max(1.0, abs(u)) for u, v in zip(x[3:], y[3:]))
-    forced = T.per_track(tracks, T.turn_feature_chain, T.TURN_FEATURE_REACH, max_track_rows=10, chunk_rows=11)
-    assert forced.count() == len(a)
-
-
 def test_ingest_from_files_on_disk_matches_lines(spark):
     folder = tempfile.mkdtemp(prefix="roadlens-csv-")
     for name, lines in FILES.items():
@@ -237,36 +221,74 @@ def test_ingest_from_files_on_disk_matches_lines(spark):
             fh.write("\n".join(lines) + "\n")
     parsed = I.parse_track_files(spark, folder)
     rejected = {os.path.basename(r["file_name"]): r["bad_lines"] for r in I.rejected_files(parsed).collect()}
-    assert rejected == {"000003_tracks.csv": 1, "000004_tracks.csv": 1}
+    assert rejected == {"000003_tracks.csv": 1, "000004_tracks.csv": 1, "000007_tracks.csv": 1, "000008 b_tracks.csv": 1}
     rows = sorted((r["file_id"], r["recordingId"], r["trackId"], r["frame"]) for r in I.accepted_rows(parsed).collect())
     assert rows == [("000001_tracks", 1, 1, 10), ("000001_tracks", 1, 1, 11), ("000002_tracks", 2, 3, 10)]
 
 
-def test_segments_by_ranges_equal_whole_tracks(spark, sf0001):
-    from roadlens.plans import turns
-    whole = sorted(tuple(r) for r in turns.turn_segments(spark, sf0001).collect())
-    ranged = sorted(tuple(r) for r in turns.turn_segments(spark, sf0001, max_track_rows=5).collect())
-    assert whole == ranged
-
-
-def test_windows_by_ranges_equal_whole_tracks(spark, sf0001):
-    from roadlens.plans import stops, turn_models
-
-    def rows(df):
-        return sorted((tuple(r[:-2]), [list(x) for x in r[-2]], r[-1]) for r in df.collect())
-
-    assert rows(turn_models.sliding_sequences(spark, sf0001)) == rows(
-        turn_models.sliding_sequences(spark, sf0001, max_track_rows=5))
-    assert rows(stops.tumbling_sequences(spark, sf0001)) == rows(
-        stops.tumbling_sequences(spark, sf0001, max_track_rows=5))
-
-
-def test_summary_and_smoothed_windows_by_ranges(spark, sf0001):
-    from roadlens.plans import turn_models, turns
-    assert turns.turn_summary(spark, sf0001).collect() == turns.turn_summary(spark, sf0001, max_track_rows=5).collect()
-
-    def rows(df):
-        return sorted((tuple(r[:-2]), [list(x) for x in r[-2]], r[-1]) for r in df.collect())
-
-    assert rows(turn_models.smoothed_turn_windows(spark, sf0001)) == rows(
-        turn_models.smoothed_turn_windows(spark, sf0001, max_track_rows=5))
+def test_folder_of_recordings_is_read_in_splits_with_its_reports(spark, tmp_path):
+    from roadlens.plans import cleaning
+    (tmp_path / "in" / "sub").mkdir(parents=True)
+    rows = [f"1,{i % 3},{i},0,0.1,2,3,4,5,6,7,8,,10,11" for i in range(400)]
+    (tmp_path / "in" / "sub" / "01_tracks.csv").write_text("\n".join([HEADER, *rows]) + "\n")
+    (tmp_path / "in" / "02_tracks.csv").write_text(f"{HEADER}\n2,1,x,0,1,2,3,4,5,6,7,8,9,10,11\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        got = cleaning.read_recordings(spark, str(tmp_path / "in"), str(tmp_path / "out")).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(r.frame for r in got) == list(range(400)) and {r.xCenter for r in got} == {0.1}
+    assert [tuple(r) for r in spark.read.parquet(str(tmp_path / "out" / "files")).collect()] == [("01_tracks", 400, 3)]
+    [bad] = spark.read.parquet(str(tmp_path / "out" / "rejected_files")).collect()
+    assert (bad.file_id, bad.data_lines, bad.bad_lines) == ("02_tracks", 1, 1)
+
+
+def test_binned_area_is_near_the_exact_one_for_any_spread_of_scores(spark):
+    from roadlens.operators import metrics as M
+    rng = random.Random(2)
+    rows = []
+    for i in range(20_000):
+        label = int(rng.random() < 0.02)
+        rows.append(("tiny", label, (rng.random() + 0.4 * label) / 5000))
+        rows.append(("tied", label, 0.5 if rng.random() < 0.6 else rng.random() ** (1 + label)))
+    rows += [("one class", 1, 0.2), ("one class", 1, 0.7)]
+    df = spark.createDataFrame(rows, "model string, label int, score double")
+    exact = {r.model: r.auc for r in M.auc_from_groups(M.score_groups(df)).collect()}
+    binned = {r.model: r.auc for r in M.binned_auc(df).collect()}
+    assert exact.pop("one class") is None and binned.pop("one class") is None
+    assert all(abs(binned[m] - exact[m]) <= 0.005 for m in exact) and len(binned) == 2
+
+
+def test_exact_quantiles_of_a_mostly_equal_column(spark):
+    from roadlens.operators import stats
+    rng = random.Random(4)
+    values = [0.0] * 900 + [rng.uniform(-1, 1) for _ in range(101)]
+    long = spark.createDataFrame([("a", v) for v in values] + [("b", 3.0)], "column string, value double")
+    probs = [0.0, 0.01, 0.05, 0.5, 0.951, 1.0]
+    got = {(r["column"], r.p): (r.q, r.n) for r in stats.exact_quantiles(long, probs).collect()}
+    for p, want in zip(probs, np.quantile(values, probs)):
+        assert got["a", p] == (pytest.approx(want, abs=1e-12), 1001) and got["b", p] == (3.0, 1)
+
+
+def test_every_feed_row_is_either_judged_or_set_aside(spark, tmp_path):
+    from roadlens.streaming import monitor
+    cols = monitor.FEED_SCHEMA.fieldNames()
+
+    def line(**changed):
+        row = {c: "1.5" for c in cols} | {"file_name": "f", "arrived_at": "2026-03-02T06:00:00.000000Z", "recordingId": "1",
+                                          "trackId": "1", "turn_binary": "0"} | changed
+        return ",".join(row[c] for c in cols)
+
+    # Made up for the test: two good rows, one of them delivered twice, and five broken ones.
+    lines = [line(frame="1"), line(frame="2"), line(frame="2"), line(frame="3", total_velocity="fast"), line(frame=""),
+             line(frame="x"), line(frame="4", recordingId="one"), line(frame="5") + ",6"]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text("\n".join([",".join(cols), *lines]) + "\n")
+    paths, _ = monitor.run_monitor(spark, str(tmp_path / "in"), str(tmp_path / "out"), trigger_seconds=None)
+    judged = monitor.read_output(spark, paths, "statuses", "x int").collect()
+    assert sorted((r.frame, r.status) for r in judged) == [(1, "accepted"), (2, "accepted"), (2, "repeat")]
+    [refused] = monitor.read_output(spark, paths, "refused", "x int").collect()
+    assert (refused.frame, refused.reason, refused.arrived_at.minute) == (2, "repeat", 0)
+    aside = monitor.read_output(spark, paths, "unparsed", "x int").collect()
+    assert len(aside) == 5 and {"fast", "1.5"} == {r.total_velocity for r in aside}
