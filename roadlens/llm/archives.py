@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadlens.llm.batches import broadcast_if_small
 from roadlens.session import work_dir
 
 SEGMENT_BYTES = 32 << 10
@@ -99,7 +100,7 @@ def write_archives(pages: DataFrame, path: str, segment_bytes: int = SEGMENT_BYT
                             F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload")).withColumn("sha", F.sha1("payload"))
     # One row per payload that several pages share.
     stored = payloads.groupBy("sha").agg(F.max("page_id").alias("stored"), F.count("*").alias("n")).where("n > 1").drop("n")
-    rows = payloads.join(stored, "sha", "left").select(
+    rows = payloads.join(broadcast_if_small(stored, "shared-payloads"), "sha", "left").select(
         "page_id", "url", "payload", F.when(F.col("stored") != F.col("page_id"), F.col("stored")).alias("refers_to"))
     records = rows.mapInArrow(partial(_write, segment_bytes=segment_bytes), "record binary")
     # The text writer puts out the bytes as they are.
