@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from roadlens.operators.ordering import bucket_expr, range_bounds
 
-# Blank lines part sections, line ends part paragraphs, closing marks part sentences.
-SECTION, PARAGRAPH, SENTENCE = r"\n[ \t\r]*\n", r"\n", r"(?<=[.!?]) "
+# Empty lines part sections, line ends part paragraphs, a space after a closing mark parts sentences.
+# Each is one fixed string, so a tree stands for one text only.
+SECTION, PARAGRAPH, SENTENCE = r"\n\n", r"\n", r"(?<=[.!?]) "
 # Documents whose texts one task holds in order.
 DOCS_PER_BUCKET = 20_000
 MAX_BUCKETS = 4096
@@ -26,9 +27,9 @@ def _parent(hashes: Column) -> Column:
 def merkle_tree(text: Column) -> Column:
     """Sections of a text, each with its hash and its paragraphs; these have a hash and the hashes of their sentences.
 
-    The parting white space is not part of a node, but its position is: each
-    level is hashed with the number and order of its parts.  A null text counts
-    as empty, and an empty text has one empty sentence.
+    Each level is hashed with the number and order of its parts, and the parting
+    strings are fixed, so texts that differ in white space alone differ in their
+    roots too.  A null text counts as empty, and an empty text has one empty sentence.
     """
     def paragraph(words: Column) -> Column:
         return F.transform(F.split(words, SENTENCE), lambda s: F.xxhash64(s))

@@ -167,6 +167,12 @@ def test_fingerprints_tell_equal_and_edited_texts(spark, docs):
     assert [tuple(e) for e in row.e] == [(0, 1), (1, 2)]
 
 
+def test_fingerprints_tell_white_space_apart(spark):
+    texts = ["a\n\nb", "a\n \nb", "a\n\n\nb", "a\nb", "a b", "a. b", "a.  b", "a.\nb", "a\r\n\r\nb", "a\n\nb\n", "", " "]
+    rows = fingerprints.fingerprint_documents(table(spark, [(i, t) for i, t in enumerate(texts)])).collect()
+    assert len({r.fingerprint for r in rows}) == len(texts)
+
+
 def test_rollup_counts_each_batch_once(spark, tmp_path):
     ranks = tokens.read_ranks()
     rollup = token_rollup.TokenRollup(spark, str(tmp_path / "rollup"))
