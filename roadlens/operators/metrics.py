@@ -101,6 +101,22 @@ def roc_points(groups: DataFrame, group: str = "model", score: str = "score") ->
     return pts.unionByName(start)
 
 
+def roc_with_counts(groups: DataFrame, score: str = "score") -> DataFrame:
+    """The ROC curve of one model: counts and rates at every distinct score and at the origin, and the area on each row.
+
+    A rate is NULL when its class is absent, and the area when either is.
+    """
+    # One row of totals, also when nothing was scored.
+    p, n, area = groups.agg(F.coalesce(F.max("P"), F.lit(0)), F.coalesce(F.max("N"), F.lit(0)),
+                            F.sum(F.col("neg") * (F.col("cum_pos") - F.col("pos") / 2.0))).first()
+    origin = groups.sparkSession.createDataFrame([(None, 0, 0)], "threshold double, tp long, fp long")
+    points = groups.select(F.col(score).alias("threshold"), F.col("cum_pos").alias("tp"), F.col("cum_neg").alias("fp"))
+    return points.unionByName(origin).withColumns({
+        "tpr": F.try_divide(F.col("tp").cast("double"), F.lit(float(p))),
+        "fpr": F.try_divide(F.col("fp").cast("double"), F.lit(float(n))),
+        "auc": F.lit(area / (p * n) if p and n else None).cast("double")})
+
+
 def pr_points(groups: DataFrame, group: str = "model", score: str = "score") -> DataFrame:
     pts = groups.select(group, F.col(score).alias("threshold"),
                         (F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg"))).cast("double").alias("precision"),

@@ -12,11 +12,15 @@ from roadlens.sources.tables import read_table
 BINARY_TASKS = ("turn", "stop")
 
 
+def predicted_class() -> F.Column:
+    """The class that a log record decides for: the first largest lane probability, or whether the score is above 0.5."""
+    return F.when(F.col("task") == "lane", argmax_first("probs")).otherwise(decide_binary("score"))
+
+
 def predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each log record once (repeated deliveries are identical) with its predicted class."""
     log = read_table(spark, data_dir, "prediction_log").dropDuplicates(["log_id"])
-    pred = F.when(F.col("task") == "lane", argmax_first("probs")).otherwise(decide_binary("score"))
-    return log.withColumn("predicted", pred)
+    return log.withColumn("predicted", predicted_class())
 
 
 def decide_class(spark: SparkSession, data_dir: str) -> DataFrame:

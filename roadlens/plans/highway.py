@@ -197,7 +197,7 @@ def vehicle_feature_columns() -> list[str]:
 def train_lane_model(dataset: DataFrame, out_dir: str) -> DataFrame:
     """Split vehicles exactly 80/20 (seed 42), fit a weighted multinomial classifier, report the test set.
 
-    Writes the confusion matrix, the micro F1 over one-hot cells and the model.
+    Writes the report, the confusion matrix, the micro F1 over one-hot cells and the model.
     """
     spark = dataset.sparkSession
     feats = vehicle_features(dataset)
@@ -213,14 +213,53 @@ def train_lane_model(dataset: DataFrame, out_dir: str) -> DataFrame:
     scored = spark.read.parquet(f"{out_dir}/test_scores").withColumn("model", F.lit("lane"))
     cm = M.confusion_counts(scored, F.array(F.lit(0), F.lit(1), F.lit(2)))
     cm.write.mode("overwrite").parquet(f"{out_dir}/confusion")
-    M.thresholded_f1(scored).write.mode("overwrite").parquet(f"{out_dir}/micro_f1")
+    # Every vehicle has one true cell, which is either found or missed.
+    M.thresholded_f1(scored).select((F.col("tp") + F.col("fn")).alias("vehicles"), "tp", "fp", "fn", "precision", "recall",
+                                    "f1").write.mode("overwrite").parquet(f"{out_dir}/micro_f1")
     ML.save_model(model, f"{out_dir}/model", None, cols, {"kind": "tracks", "classes": [0, 1, 2]})
     report = M.per_class_report(cm).filter(F.col("class").isin("0", "1", "2"))
-    return report.select(F.col("class").try_cast("int").alias("class"), "precision", "recall", "f1", "support")
+    report = report.select(F.col("class").try_cast("int").alias("class"), "precision", "recall", "f1", "support")
+    report.write.mode("overwrite").parquet(f"{out_dir}/report")
+    return spark.read.parquet(f"{out_dir}/report")
 
 
-def lane_change_training(spark: SparkSession, data_dir: str) -> DataFrame:
+def lane_change_training(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Test precision, recall, F1 and support per lane-change class of the whole-track classifier."""
-    out_dir = work_dir(spark, "lane_model")
+    out_dir = path or work_dir(spark, "lane_model")
     dataset = lane_change_dataset(spark, data_dir, f"{out_dir}/dataset")
     return train_lane_model(dataset, out_dir)
+
+
+def lane_test_micro_f1(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The micro F1 that training the lane-change model writes beside its report, over one-hot cells of the test vehicles."""
+    out_dir = path or work_dir(spark, "lane_model")
+    lane_change_training(spark, data_dir, out_dir)
+    return spark.read.parquet(f"{out_dir}/micro_f1")
+
+
+def lane_unseen_files(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Train on the first 80 % of the pooled highway files and report each of the others, per file and class.
+
+    The classifier tells vehicles that change lanes (weight 3) from those that do
+    not.  The report and the model are written.  With a single file there is
+    nothing to train on, and the report is empty.
+    """
+    out_dir = path or work_dir(spark, "unseen_files")
+    pool = highway_pool_build(spark, data_dir, f"{out_dir}/pool")
+    files = with_row_index(pool.select("source_file").distinct(), ["source_file"], "file_no")
+    n = files.count()
+    first_test = n - -(-n // 5)  # the last fifth, rounded up
+    cols = vehicle_feature_columns()
+    vehicles = vehicle_features(pool).join(files, "source_file").withColumns({
+        "label": F.col("lane_change").cast("double"), "weight": N.fixed_weights("lane_change", {0: 1.0, 1: 3.0})})
+    data = materialize(ML.frame_vectors(vehicles, cols), "lane_vehicles")
+    if first_test < 1:
+        return spark.createDataFrame([], "source_file string, class int, precision double, recall double, f1 double, support long")
+    model = ML.fit(ML.boosted_trees(iterations=30, depth=4), data.filter(F.col("file_no") < first_test))
+    ML.save_model(model, f"{out_dir}/model", None, cols, {"kind": "tracks", "classes": [0, 1]})
+    scored = ML.score(model, data.filter(F.col("file_no") >= first_test)).withColumn("label", F.col("lane_change"))
+    cells = M.confusion_counts(scored, F.array(F.lit(0), F.lit(1)), "source_file", pred="prediction")
+    report = M.per_class_report(cells, "source_file", pred="prediction").filter(F.col("class").isin("0", "1"))
+    report.select("source_file", F.col("class").try_cast("int").alias("class"), "precision", "recall", "f1",
+                  "support").write.mode("overwrite").parquet(f"{out_dir}/report")
+    return spark.read.parquet(f"{out_dir}/report")

@@ -270,8 +270,8 @@ def smote_oversample_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_stop_model(labelled: DataFrame, out_dir: str) -> DataFrame:
     """Blocks, SMOTE on train only, boosted trees, and the test report per class.
 
-    Writes the confusion matrix, ROC curve and AUC of the test blocks, and the
-    model with its scaling statistics.
+    Writes the report, the confusion matrix and the ROC curve with its area of the
+    test blocks, and the model with its scaling statistics.
     """
     spark = labelled.sparkSession
     stats_path = f"{out_dir}/scaler"
@@ -288,18 +288,25 @@ def train_stop_model(labelled: DataFrame, out_dir: str) -> DataFrame:
     scored = spark.read.parquet(f"{out_dir}/test_scores").withColumn("model", F.lit("stop"))
     cm = M.confusion_counts(scored.withColumnRenamed("prediction", "predicted"), F.array(F.lit(0), F.lit(1)))
     cm.write.mode("overwrite").parquet(f"{out_dir}/confusion")
-    groups = M.score_groups(scored)
-    M.roc_points(groups).write.mode("overwrite").parquet(f"{out_dir}/roc_curve")
-    M.auc_from_groups(groups).write.mode("overwrite").parquet(f"{out_dir}/roc_auc")
+    M.roc_with_counts(M.score_groups(scored)).write.mode("overwrite").parquet(f"{out_dir}/roc_curve")
     ML.save_model(model, f"{out_dir}/model", N.load_stats(spark, stats_path), STOP_FEATURES, {"kind": "blocks"})
     report = M.per_class_report(cm).filter(F.col("class").isin("0", "1"))
-    return report.select(F.col("class").try_cast("int").alias("class"), "precision", "recall", "f1", "support")
+    report = report.select(F.col("class").try_cast("int").alias("class"), "precision", "recall", "f1", "support")
+    report.write.mode("overwrite").parquet(f"{out_dir}/report")
+    return spark.read.parquet(f"{out_dir}/report")
 
 
-def stop_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
+def stop_model_training(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Test precision, recall, F1 and support per class of the stop-before-pedestrian model."""
-    out_dir = work_dir(spark, "stop_model")
+    out_dir = path or work_dir(spark, "stop_model")
     stop_label_build(spark, data_dir, f"{out_dir}/labelled")
     labelled = spark.read.parquet(f"{out_dir}/labelled").select(*KEY_COLS, *TRACK_MEASUREMENTS, STOP_LABEL)
     rows = nan_as_null(distinct_frames(labelled), TRACK_MEASUREMENTS)
     return train_stop_model(rows, out_dir)
+
+
+def stop_test_curve(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The ROC curve that training the stop model writes beside its report: counts, rates and area on the test blocks."""
+    out_dir = path or work_dir(spark, "stop_model")
+    stop_model_training(spark, data_dir, out_dir)
+    return spark.read.parquet(f"{out_dir}/roc_curve")

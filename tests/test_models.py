@@ -1,5 +1,6 @@
 """The turn dataset, its features and windows, and the models trained, saved and monitored on them."""
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -7,10 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadlens.operators import models as ML
-from roadlens.plans import highway, turn_models, turns
+from roadlens.plans import highway, stops, turn_models, turns
 from roadlens.schema import HIGHWAY_MOTION, TURN_FEATURES
 from roadlens.sources.tables import read_table
-from roadlens.streaming import monitor
+from roadlens.streaming import monitor, quality_trend
 
 KEYS = ["recordingId", "trackId", "frame"]
 
@@ -137,3 +138,46 @@ def test_monitor_scores_windows_as_the_saved_model_does(spark, models, tmp_path)
     assert counts == {(a, b): sum(w[0] == a and w[2] == b for w in want.values()) for a in (0, 1) for b in (0, 1)}
     quality = {r["class"]: r.support for r in spark.read.parquet(paths.part("quality")).collect()}
     assert (quality["0"], quality["1"]) == (1, 2)
+
+
+def test_stop_curve_ends_at_all_test_blocks_and_agrees_with_the_report(spark, sf0001, tmp_path):
+    curve = stops.stop_test_curve(spark, sf0001, str(tmp_path)).toPandas()
+    support = {r["class"]: (r.support, r.recall) for r in spark.read.parquet(f"{tmp_path}/report").collect()}
+    points = curve.dropna(subset=["threshold"]).sort_values("threshold")
+    assert (points.tp.iloc[0], points.fp.iloc[0]) == (support[1][0], support[0][0])
+    assert curve[curve.threshold.isna()][["tp", "fp"]].values.tolist() == [[0, 0]]
+    above = points[points.threshold > 0.5]
+    if len(above) and support[1][0]:
+        assert above.tpr.iloc[0] == pytest.approx(support[1][1])
+    if support[0][0] and support[1][0]:
+        path = curve.sort_values("threshold", ascending=False, na_position="first")
+        assert curve.auc.unique() == pytest.approx([np.trapezoid(path.tpr, path.fpr)])
+
+
+def test_lane_micro_f1_counts_each_test_vehicle(spark, sf0001, tmp_path):
+    [row] = highway.lane_test_micro_f1(spark, sf0001, str(tmp_path)).collect()
+    labelled = highway.lane_change_direction(spark, sf0001).count()
+    assert row.vehicles == row.tp + row.fn == math.ceil(0.2 * labelled) and row.tp + row.fp <= row.vehicles
+
+
+def test_unseen_files_are_the_last_fifth_and_hold_all_their_vehicles(spark, sf001, tmp_path):
+    got = highway.lane_unseen_files(spark, sf001, str(tmp_path)).toPandas()
+    pool = spark.read.parquet(f"{tmp_path}/pool/frames").select("source_file", "pool_id", "lane_change").distinct().toPandas()
+    files = sorted(pool.source_file.unique())
+    unseen = files[len(files) - math.ceil(len(files) / 5):]
+    want = {(f, c): ((pool.source_file == f) & (pool.lane_change == c)).sum() for f in unseen for c in (0, 1)}
+    assert {(r.source_file, r[2]): r.support for r in got.itertuples()} == want
+    right = (got.recall * got.support).sum()
+    assert right >= got.groupby("class").support.sum().max() - 1e-9
+
+
+def test_quality_trend_continues_after_a_restart_and_corrects_late_hours(spark, tmp_path):
+    # Log records made up for the test: the second delivery repeats one and adds a late one.
+    schema = "log_id long, task string, model string, label long, score double, probs array<double>, scored_at timestamp"
+    at = lambda hour: dt.datetime(2026, 3, 2, hour, 30, tzinfo=dt.timezone.utc)
+    first = [(1, "turn", "m", 1, 0.9, None, at(6)), (2, "turn", "m", 0, 0.9, None, at(7))]
+    second = [first[0], (3, "turn", "m", 1, 0.2, None, at(6)), (4, "turn", "m", 2, 0.2, None, at(6))]
+    for rows, want in ((first, [(1, 1.0, None), (1, 0.0, -1.0)]), (second, [(2, 0.5, None), (1, 0.0, -0.5)])):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/prediction_log.parquet")
+        got = quality_trend.quality_trend(spark, str(tmp_path), f"{tmp_path}/out").orderBy("hour").collect()
+        assert [(r.rows, r.accuracy, r.accuracy_change) for r in got] == want
