@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadlens.functions.columns import nan_to_null
@@ -39,8 +40,12 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 
 def stage_table(df: DataFrame, path: str, partition_by: Sequence[str] = ("recordingId",)) -> str:
-    """Store a table as Parquet partitioned by recording; a rerun replaces it."""
-    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    """Store a table as Parquet partitioned by recording; a rerun replaces it.
+
+    Rows of a recording are brought together first, so that few files are
+    written; Spark splits a recording that is too large for one task.
+    """
+    df.hint("rebalance", *[F.col(c) for c in partition_by]).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     return path
 
 
