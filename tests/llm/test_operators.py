@@ -196,6 +196,23 @@ def test_models_are_accurate_on_held_out_documents(spark):
         assert (rows.predicted == rows.iloc[:, -1]).mean() >= least and rows.score.between(0, 1).all()
 
 
+def test_large_language_models_are_joined_and_keep_small_languages(spark, monkeypatch):
+    """Made-up texts: two languages with much text, one with a single sentence and one without letters."""
+    texts = [(i, " ".join(words(i, 60)), "aa") for i in range(40)] + [(100 + i, " ".join(words(i, 60)).upper()[::-1], "bb") for i in range(40)]
+    texts += [(200, "žluťoučký kůň úpěl ďábelské ódy", "cc"), (201, "123", "dd"), (202, "漢字", None), (203, None, None)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    found = []
+    for limit in (language.MODEL_BYTES, 0):
+        monkeypatch.setattr(language, "MODEL_BYTES", limit)
+        model = language.train_language_model(docs)
+        assert model.languages == ["aa", "bb", "cc"] and (model.lookup is None) == (limit == 0)
+        found.append({r.doc_id: r for r in language.identify_languages(docs, model).collect()})
+    assert len(found[0]) == len(found[1]) == len(texts) and found[1][200].lang_pred == "cc"
+    assert found[1][201].lang_pred == found[1][203].lang_pred == language.UNDETERMINED
+    for k, row in found[0].items():
+        assert (row.lang_pred, row.accepted) == (found[1][k].lang_pred, found[1][k].accepted) and row.score == pytest.approx(found[1][k].score, abs=1e-4)
+
+
 def test_swapped_group_terms_hardly_change_the_score():
     """Made-up sentences in which one group is mentioned mostly beside insults."""
     pick = random.Random(3)
