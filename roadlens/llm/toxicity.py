@@ -18,12 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.llm.batches import id_and_text, text_slices
+from roadlens.llm.batches import broadcast_if_small, id_and_text, text_slices
 from roadlens.llm.labels import held_out, sample
 from roadlens.llm.words import PUNCTUATION, mix, text_buffer, word_hashes, word_spans
 
 # Labelled documents that the model is fitted on, and features it may use.
-TRAINING_DOCS = 6_000
+TRAINING_DOCS = 20_000
 FEATURES = 4000
 TOXIC_SCORE = 0.5
 # Beginnings of words, in bytes, that count as features beside the whole words.
@@ -52,14 +52,34 @@ def feature_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(whole + stems), np.tile(rows, 1 + len(STEMS))
 
 
-def _distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sets(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct features of each text, sorted by text, and the text that each belongs to."""
+    hashes, rows = feature_hashes(batch.column("text"))
+    order = np.lexsort((hashes, rows))
+    hashes, rows = hashes[order], rows[order]
+    new = np.ones(len(rows), bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (rows[1:] != rows[:-1])
+    return hashes[new], rows[new]
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many texts, and how many toxic ones, have each feature."""
+    for batch in text_slices(batches):
+        hashes, rows = _sets(batch)
+        keys, at = np.unique(hashes, return_inverse=True)
+        toxic = batch.column("toxic").to_numpy()[rows]
+        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(np.bincount(at, minlength=len(keys)).astype(np.int64)),
+                                          pa.array(np.bincount(at, toxic, len(keys)).astype(np.int64))], names=["feature", "texts", "hits"])
+
+
+def _chosen(batches: Iterator[pa.RecordBatch], keys: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The features of each text that are among the sorted ``keys``."""
     for batch in text_slices(batches):
-        hashes, rows = feature_hashes(batch.column("text"))
-        order = np.argsort(rows, kind="stable")
-        bounds = np.searchsorted(rows[order], np.arange(batch.num_rows + 1))
-        sets = [np.unique(hashes[order[a:b]]).view(np.int64) for a, b in zip(bounds, bounds[1:])]
-        yield pa.RecordBatch.from_arrays([pa.array(sets, pa.list_(pa.int64())), batch.column("toxic").cast(pa.int32())],
-                                         names=["features", "toxic"])
+        hashes, rows = _sets(batch)
+        used = np.isin(hashes, keys)
+        bounds = np.searchsorted(rows[used], np.arange(batch.num_rows + 1)).astype(np.int32)
+        features = pa.ListArray.from_arrays(pa.array(bounds), pa.array(hashes[used].view(np.int64)))
+        yield pa.RecordBatch.from_arrays([features, batch.column("toxic")], names=["features", "toxic"])
 
 
 def term_features(term: str) -> np.ndarray:
@@ -141,13 +161,32 @@ def word_of(term: str) -> np.uint64:
     return feature_hashes(pa.array([term]))[0][0]
 
 
+def telling_features(known: DataFrame) -> np.ndarray:
+    """The features whose share of toxic texts is least like that of all texts in ``known`` (``text``, ``toxic``)."""
+    total, share = known.agg(F.count("*"), F.avg("toxic")).first()
+    if not total or share in (0, 1):
+        return np.array([], np.uint64)
+    texts, hits = F.col("texts"), F.col("hits")
+    distance = F.abs(hits - share * texts) / F.sqrt(texts * (share * (1 - share)) + 1)
+    rows = (known.select("text", "toxic").mapInArrow(_count, "feature long, texts long, hits long")
+            .groupBy("feature").agg(F.sum("texts").alias("texts"), F.sum("hits").alias("hits"))
+            .orderBy(distance.desc(), "feature").limit(FEATURES).select("feature").toArrow())
+    return np.sort(rows["feature"].to_numpy().view(np.uint64))
+
+
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, terms=IDENTITY_TERMS) -> ToxicityModel | None:
-    """Learn from a bounded sample of the labelled documents that are not held out; None without both classes."""
-    known = sample(labels.where("toxic is not null").where(~held_out()).select("doc_id", "toxic"), TRAINING_DOCS)
-    table = (docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("text", "toxic")
-             .mapInArrow(_distinct, "features array<long>, toxic int").toArrow())
+    """Learn from the labelled documents that are not held out; None without both classes.
+
+    All of them decide which features count.  The weights are fitted on a bounded
+    sample, of which only those features reach the driver.
+    """
+    labels = labels.where("toxic is not null").where(~held_out()).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    texts = docs.select("doc_id", "text")
+    keys = telling_features(texts.join(broadcast_if_small(labels, "labels"), "doc_id"))
+    table = (texts.join(F.broadcast(sample(labels, TRAINING_DOCS)), "doc_id").select("text", "toxic")
+             .mapInArrow(partial(_chosen, keys=keys), "features array<long>, toxic int").toArrow())
     toxic = table["toxic"].to_numpy().astype(float)
-    if not len(toxic) or toxic.min() == toxic.max():
+    if not len(keys) or not len(toxic) or toxic.min() == toxic.max():
         return None
     features = table["features"].combine_chunks()
     flat, offsets = features.values.to_numpy().view(np.uint64), features.offsets.to_numpy()

@@ -233,6 +233,20 @@ def test_swapped_group_terms_hardly_change_the_score():
     assert gaps[1] < gaps[0] / 2
 
 
+def test_rare_toxic_words_count_beyond_the_training_sample(spark, monkeypatch):
+    """Made-up texts: a word in every toxic text is chosen over many random ones, whatever the sample holds."""
+    monkeypatch.setattr(toxicity, "TRAINING_DOCS", 30)
+    monkeypatch.setattr(toxicity, "FEATURES", 40)
+    docs = table(spark, [(i, " ".join(words(i, 30) + ["grumble"] * (i % 10 == 0))) for i in range(600)])
+    labels = docs.select("doc_id", toxicity.F.expr("int(doc_id % 10 = 0)").alias("toxic"))
+    seen = []
+    fit = toxicity.ToxicityModel.fit
+    monkeypatch.setattr(toxicity.ToxicityModel, "fit", lambda sets, *rest: seen.extend(sets) or fit(sets, *rest))
+    model = toxicity.train_toxicity_model(docs, labels)
+    assert toxicity.word_of("grumble") in model.keys and len(seen) == 30
+    assert len({int(k) for s in seen for k in s}) <= 40
+
+
 def test_empty_tables_give_empty_results(spark):
     none = table(spark, [])
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
