@@ -15,6 +15,12 @@ from roadlens.operators.ordering import bucket_expr, range_bounds
 # Empty lines part sections, line ends part paragraphs, a space after a closing mark parts sentences.
 # Each is one fixed string, so a tree stands for one text only.
 SECTION, PARAGRAPH, SENTENCE = r"\n\n", r"\n", r"(?<=[.!?]) "
+# Characters from which on a sentence is cut into pieces, and the most that a piece has.
+PIECE_CHARS = 200
+# Where a piece may end: after white space, and after any character of scripts that write no spaces.
+WORD = r"(?<=[\s\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+# One word in so many ends a piece, by its hash.
+WORDS_PER_PIECE = 16
 # Documents whose texts one task holds in order.
 DOCS_PER_BUCKET = 20_000
 MAX_BUCKETS = 4096
@@ -24,15 +30,28 @@ def _parent(hashes: Column) -> Column:
     return F.sha2(F.array_join(hashes, ","), 256)
 
 
+def _pieces(sentence: Column) -> Column:
+    """A long sentence in pieces whose ends depend on the words there, so an edit leaves the other pieces as they are.
+
+    All pieces but the last keep a line end as a mark.  A sentence has none of its
+    own, so pieces are never mistaken for sentences.
+    """
+    marked = F.array_join(F.transform(F.split(sentence, WORD), lambda word: F.when(
+        F.pmod(F.xxhash64(word), F.lit(WORDS_PER_PIECE)) == 0, F.concat(word, F.lit("\n"))).otherwise(word)), "")
+    bounded = F.regexp_replace(marked, rf"([^\n]{{{PIECE_CHARS}}})(?=[^\n])", "$1\n")
+    return F.when(F.length(sentence) > PIECE_CHARS, F.split(bounded, r"(?<=\n)(?!\z)")).otherwise(F.array(sentence))
+
+
 def merkle_tree(text: Column) -> Column:
     """Sections of a text, each with its hash and its paragraphs; these have a hash and the hashes of their sentences.
+    A long sentence stands as several pieces.
 
     Each level is hashed with the number and order of its parts, and the parting
     strings are fixed, so texts that differ in white space alone differ in their
     roots too.  A null text counts as empty, and an empty text has one empty sentence.
     """
     def paragraph(words: Column) -> Column:
-        return F.transform(F.split(words, SENTENCE), lambda s: F.xxhash64(s))
+        return F.transform(F.flatten(F.transform(F.split(words, SENTENCE), _pieces)), lambda s: F.xxhash64(s))
 
     def with_hash(sentences: Column) -> Column:
         return F.struct(_parent(sentences.cast("array<string>")).alias("hash"), sentences.alias("sentences"))

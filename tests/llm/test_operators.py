@@ -173,6 +173,17 @@ def test_fingerprints_tell_white_space_apart(spark):
     assert len({r.fingerprint for r in rows}) == len(texts)
 
 
+def test_fingerprints_see_what_is_left_of_texts_without_sentences(spark):
+    """Made-up texts without sentence marks: words, one word over and over, one endless word, and Chinese characters."""
+    pick = random.Random(5)
+    texts = [" ".join(words(1, 300)), "again " * 200, "x" * 900, "".join(chr(pick.randrange(0x4E00, 0x9000)) for _ in range(600)), " ".join(words(2, 300))]
+    rows = fingerprints.compare_with_edits(table(spark, list(enumerate(texts)))).collect()
+    assert all(r.near_edited > 0 for r in rows)
+    cut = table(spark, [(0, texts[0]), (1, "new words " + texts[0]), (2, "a" * 199 + ". " + "b" * 9), (3, "a" * 199 + "." + "b" * 9)])
+    leaves = {r.doc_id: r.leaves for r in fingerprints.fingerprint_documents(cut).collect()}
+    assert len(set(leaves[0]) & set(leaves[1])) >= len(leaves[0]) - 2 and leaves[2] != leaves[3]
+
+
 def test_rollup_counts_each_batch_once(spark, tmp_path):
     ranks = tokens.read_ranks()
     rollup = token_rollup.TokenRollup(spark, str(tmp_path / "rollup"))
