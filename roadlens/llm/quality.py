@@ -120,9 +120,10 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1, higher is better) of every document, from its whole text.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 for trusted good text).  Held-out
-    documents are not learnt from.  The class prior is the share of good ones
-    among the labelled.  Null and empty texts are scored as empty.  Without any
-    good or any unlabelled document to learn from, every score is 1.
+    documents are not learnt from.  All others serve as unlabelled text, whether
+    they have a label or not, so the class prior is that of the whole mixture: the
+    share of good ones among the labelled.  Null and empty texts are scored as
+    empty.  Without any good document to learn from, every score is 1.
     """
     features = materialize(id_and_text(docs).mapInArrow(_features, "doc_id long, features array<float>"), "features")
     known = labels.where("quality is not null").select("doc_id", "quality").where(~held_out())
@@ -130,7 +131,7 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     prior = known.join(docs.select("doc_id"), "doc_id", "left_semi").agg(
         (F.sum(F.col("quality").cast("double")) + 1) / (F.count("*") + 2)).first()[0]
     good = _matrix(sample(seen.join(known.where("quality = 1"), "doc_id", "left_semi"), TRAINING_DOCS))
-    unlabelled = _matrix(sample(seen.join(known, "doc_id", "left_anti"), TRAINING_DOCS))
+    unlabelled = _matrix(sample(seen, TRAINING_DOCS))
     model = QualityModel.fit(good, unlabelled, prior) if len(good) and len(unlabelled) else None
     return features.mapInArrow(partial(_score, model=model), "doc_id long, score double")
 

@@ -224,6 +224,13 @@ def test_large_language_models_are_joined_and_keep_small_languages(spark, monkey
         assert (row.lang_pred, row.accepted) == (found[1][k].lang_pred, found[1][k].accepted) and row.score == pytest.approx(found[1][k].score, abs=1e-4)
 
 
+def test_quality_is_learnt_when_every_document_has_a_label(spark):
+    """Made-up texts: plain words are good, shouted symbols and digits are bad."""
+    docs = table(spark, [(i, " ".join(words(i, 60)) if i % 2 else "BUY!!! $$$ 100% ### " * (5 + i % 7)) for i in range(200)])
+    scores = quality.score_quality(docs, docs.select("doc_id", quality.F.expr("int(doc_id % 2)").alias("quality"))).collect()
+    assert all((r.score >= quality.ACCEPTED_SCORE) == bool(r.doc_id % 2) for r in scores)
+
+
 def test_swapped_group_terms_hardly_change_the_score():
     """Made-up sentences in which one group is mentioned mostly beside insults."""
     pick = random.Random(3)
