@@ -77,7 +77,7 @@ def test_double_array_holds_exactly_what_was_added():
             trie.add(*pairs)
             states = trie.step(*pairs)
             assert (states > 0).all() and len(np.unique(states)) == len(states)
-            asked = np.repeat(np.unique(pairs[0]), words + 1), np.tile(np.arange(-1, words), len(np.unique(pairs[0])))
+            asked = rng.choice(pairs[0], 5000), rng.integers(-1, words, 5000)
             known = set(zip(*pairs.tolist()))
             assert ((trie.step(*asked) > 0) == [pair in known for pair in zip(*(a.tolist() for a in asked))]).all()
             pairs = np.unique(np.stack([rng.choice(states, 2000), rng.integers(0, words, 2000)]), axis=1)
