@@ -207,6 +207,9 @@ def train_lane_model(dataset: DataFrame, out_dir: str) -> DataFrame:
     data = ML.frame_vectors(weighted, cols).withColumn("label", F.col("lane_change").cast("double"))
     model = ML.fit(ML.logistic("label", "weight", iterations=200, reg=0.01, family="multinomial"),
                    data.filter(F.col("split") == "train"))
+    # Scoring sends the model to the tasks.  As loaded it is only its numbers; as fitted it also holds the session.
+    ML.save_model(model, f"{out_dir}/model", None, cols, {"kind": "tracks", "classes": [0, 1, 2]})
+    model, _, _ = ML.load_model(spark, f"{out_dir}/model")
     scored = ML.score_multiclass(model, data.filter(F.col("split") == "test")).select(
         *HIGHWAY_KEYS, F.col("lane_change").alias("label"), "probs", F.col("prediction").alias("predicted"))
     scored.write.mode("overwrite").parquet(f"{out_dir}/test_scores")
@@ -216,7 +219,6 @@ def train_lane_model(dataset: DataFrame, out_dir: str) -> DataFrame:
     # Every vehicle has one true cell, which is either found or missed.
     M.thresholded_f1(scored).select((F.col("tp") + F.col("fn")).alias("vehicles"), "tp", "fp", "fn", "precision", "recall",
                                     "f1").write.mode("overwrite").parquet(f"{out_dir}/micro_f1")
-    ML.save_model(model, f"{out_dir}/model", None, cols, {"kind": "tracks", "classes": [0, 1, 2]})
     report = M.per_class_report(cm).filter(F.col("class").isin("0", "1", "2"))
     report = report.select(F.col("class").try_cast("int").alias("class"), "precision", "recall", "f1", "support")
     report.write.mode("overwrite").parquet(f"{out_dir}/report")

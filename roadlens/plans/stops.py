@@ -262,7 +262,7 @@ def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def smote_oversample_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """As smote_oversample with neighbours from a random projection LSH join (approximate)."""
+    """As smote_oversample with near neighbours from even blocks along random directions (approximate)."""
     blocks = _stored_blocks(spark, data_dir)
     return SM.oversample(_train_block_vectors(blocks), "label", "features", k=5, seed=42, exact=False)
 

@@ -5,6 +5,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from roadlens.operators import models as ML
@@ -155,6 +156,10 @@ def test_stop_curve_ends_at_all_test_blocks_and_agrees_with_the_report(spark, sf
 
 
 def test_lane_micro_f1_counts_each_test_vehicle(spark, sf0001, tmp_path):
+    # A job that observed its rows leaves an object in the session that cannot be sent to tasks.
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("n")).write.format("noop").mode("overwrite").save()
+    assert seen.get == {"n": 3}
     [row] = highway.lane_test_micro_f1(spark, sf0001, str(tmp_path)).collect()
     labelled = highway.lane_change_direction(spark, sf0001).count()
     assert row.vehicles == row.tp + row.fn == math.ceil(0.2 * labelled) and row.tp + row.fp <= row.vehicles

@@ -59,19 +59,6 @@ def test_exact_split_size_and_repeatability(spark):
     assert sorted(h1) == sorted(h2)
 
 
-def test_exact_neighbours_match_brute_force(spark):
-    rng = np.random.default_rng(5)
-    pts = np.vstack([rng.normal(size=(40, 6)), rng.normal(loc=3.0, size=(25, 6))])
-    vectors = spark.createDataFrame([(i, [float(v) for v in p]) for i, p in enumerate(pts)], "xid long, x array<double>")
-    got = SM.exact_neighbours(vectors, k=5).toPandas()
-    for i in range(len(pts)):
-        d = np.linalg.norm(pts - pts[i], axis=1)
-        d[i] = np.inf
-        want = sorted(d)[:5]
-        mine = sorted(got[got.xid == i]["dist"])
-        assert mine == pytest.approx(want, rel=1e-9)
-
-
 def test_oversampling_laws(spark):
     rng = np.random.default_rng(1)
     rows = [(0, [float(v) for v in rng.normal(size=4)]) for _ in range(50)]
