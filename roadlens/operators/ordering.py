@@ -141,14 +141,14 @@ def with_running_totals(df: DataFrame, order: Sequence[str], sums: dict[str, Col
 
 
 def slice_rows(df: DataFrame, order: Sequence[str], start: int, end: int, index_col: str = "row_number",
-               buckets: int | None = None) -> DataFrame:
+               buckets: int | None = None, written: bool = False) -> DataFrame:
     """Rows start <= position < end in ``order`` (0-based), with their position.
 
     Only the buckets that overlap the slice are ranked: their list is found
     from the per-bucket counts (one row per bucket) and applied as a filter
     before the window, so the rest of the table is never sorted.
     """
-    tagged, _ = with_buckets(df, list(order), buckets)
+    tagged, _ = with_buckets(df, list(order), buckets, written=written)
     sizes = tagged.groupBy("_rl_bucket").agg(F.count(F.lit(1)).alias("_rl_n"))
     offsets = sizes.select("_rl_bucket", "_rl_n", F.coalesce(
         F.sum("_rl_n").over(Window.partitionBy(F.lit(1)).orderBy("_rl_bucket")
@@ -164,3 +164,16 @@ def slice_rows(df: DataFrame, order: Sequence[str], start: int, end: int, index_
     ranked = picked.withColumn(index_col, (offset_of[F.col("_rl_bucket")] + F.row_number().over(local) - 1)
                                .cast("long"))
     return ranked.filter((F.col(index_col) >= start) & (F.col(index_col) < end)).drop("_rl_bucket")
+
+
+def after_first(stored: DataFrame, order: Sequence[str], n: int) -> Column:
+    """True for all but the first ``n`` rows of a stored table in ``order`` (a total order).
+
+    Only the range that holds the ``n``-th row is sorted; every row is then compared with that row's key.
+    """
+    if n <= 0:
+        return F.lit(True)
+    last = slice_rows(stored.select(*order), order, n - 1, n, written=True).select(*order).first()
+    if last is None:
+        return F.lit(False)
+    return bucket_expr(order, [tuple(last)], [stored.schema[c].dataType for c in order]) == 1

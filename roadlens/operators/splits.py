@@ -3,17 +3,20 @@
 Units are tracks (or rows or windows).  Every split is a pure function of the
 seed and the unit keys, so it is the same on every run and for any input order
 or partitioning.  Exact-size splits rank units with the range-partitioned row
-index instead of a single-task window.
+index instead of a single-task window; splits by time look for the one key at
+which they part.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.operators.ordering import with_row_index
+from roadlens.operators.ordering import after_first, with_row_index
+from roadlens.session import materialize
 
 _MASK53 = (1 << 53) - 1
 
@@ -45,23 +48,19 @@ def split_exact(units: DataFrame, keys: Sequence[str], test_share: float = 0.2,
 
 
 def split_chronological(rows: DataFrame, order: Sequence[str], train_share: float = 0.8,
-                        out: str = "split", index_col: str = "_rank") -> DataFrame:
-    """The first floor(train_share * n) rows in ``order`` train, the rest test; keeps the rank."""
-    ranked = with_row_index(rows, list(order), index_col)
-    n = rows.agg(F.count(F.lit(1)).alias("_n")).withColumn("_k", F.lit(1))
-    joined = ranked.withColumn("_k", F.lit(1)).join(F.broadcast(n), "_k")
-    return (joined.withColumn(out, F.when(F.col(index_col) < F.floor(F.lit(train_share) * F.col("_n")), "train")
-                              .otherwise("test"))
-                  .drop("_k", "_n"))
+                        out: str = "split") -> DataFrame:
+    """The first floor(train_share * n) rows in ``order`` (a total order) train, the rest test."""
+    stored = materialize(rows, "chronological")
+    test = after_first(stored, order, math.floor(train_share * stored.count()))
+    return stored.withColumn(out, F.when(test, "test").otherwise("train"))
 
 
-def validation_tail(train: DataFrame, index_col: str = "_rank", share: float = 0.2,
+def validation_tail(train: DataFrame, order: Sequence[str], share: float = 0.2,
                     out: str = "is_validation") -> DataFrame:
-    """Flag the last ceil(share * m) of m training rows by their rank (0-based, consecutive)."""
-    m = train.agg(F.count(F.lit(1)).alias("_m"), F.min(index_col).alias("_r0")).withColumn("_k", F.lit(1))
-    joined = train.withColumn("_k", F.lit(1)).join(F.broadcast(m), "_k")
-    cut = F.col("_m") - F.ceil(F.lit(share) * F.col("_m"))
-    return joined.withColumn(out, (F.col(index_col) - F.col("_r0")) >= cut).drop("_k", "_m", "_r0")
+    """Flag the last ceil(share * m) of m training rows in ``order`` (a total order)."""
+    stored = materialize(train, "training_rows")
+    m = stored.count()
+    return stored.withColumn(out, after_first(stored, order, m - math.ceil(share * m)))
 
 
 def split_by_values(units: DataFrame, column: str, train_values: Sequence, out: str = "split") -> DataFrame:

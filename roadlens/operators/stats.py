@@ -1,15 +1,14 @@
 """Quantiles and distribution tails that scale.
 
-``exact_quantiles`` never holds a column in memory: values are range-bucketed
-as in :mod:`roadlens.operators.ordering`, and only the buckets holding the two
-neighbours of each quantile position are sorted.  ``approx_quantiles``
+``exact_quantiles`` sorts only the values next to the quantiles: a sketch says
+about where they lie, and counts narrow that down.  ``approx_quantiles``
 is Spark's Greenwald-Khanna sketch with a stated rank error.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -17,7 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadlens.functions.columns import finite_or_null
-from roadlens.operators.ordering import with_buckets
+from roadlens.session import materialize
+
+# Cuts of a sketch per group, and the values that are sorted in the end.
+CUTS = 1000
+SORTED_ROWS = 4_000_000
 
 
 def to_long(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), finite: bool = True,
@@ -33,56 +36,74 @@ def exact_quantiles(long: DataFrame, probs: Sequence[float], group: str = "colum
                     value: str = "value") -> DataFrame:
     """Interpolated quantiles per group: position p (n - 1) of the sorted values.
 
-    Returns one row per (group, p) with columns group, p, q, n.  Repeated
-    values are counted first, so a value that most rows share is one row from
-    then on.  The distinct values are range-bucketed on (group, value); the
-    totals per bucket and group locate the bucket and local rank of every
-    needed order statistic, and only those buckets are sorted.
+    Returns one row per (group, p) with columns group, p, q, n.  ``long`` should be stored, as it is scanned three times.
+    Groups are few: their quantiles are put together on the driver.
+    """
+    def places(n: int) -> list[float]:
+        return [p * (n - 1) for p in probs]
+
+    found, sizes = order_statistics(long, lambda _, n: {f(x) for x in places(n) for f in (math.floor, math.ceil)}, group, value)
+    rows = []
+    for g, n in sizes.items():
+        for p, place in zip(probs, places(n)):
+            low, high = found[g, math.floor(place)], found[g, math.ceil(place)]
+            rows.append((g, float(p), low + (place - math.floor(place)) * (high - low), n))
+    return long.sparkSession.createDataFrame(rows, f"{group} {long.schema[group].dataType.simpleString()}, p double, q double, n long")
+
+
+def order_statistics(long: DataFrame, wanted: Callable[[object, int], set[int]], group: str = "column",
+                     value: str = "value", sorted_rows: int = SORTED_ROWS) -> tuple[dict, dict]:
+    """The values at some positions of each group's sorted values, by (group, position), and the size of each group.
+
+    ``wanted`` gives the 0-based positions for a group and its size.
+
+    A sketch proposes cuts around each wanted position.  Counting the values
+    between the cuts shows exactly where the position falls: on a cut, which is
+    then the answer, or into one gap.  Only values in such gaps are kept, a few
+    in a thousand, until at most ``sorted_rows`` are left to be sorted.
     """
-    spark = long.sparkSession
-    counts = long.groupBy(group, value).agg(F.count("*").alias("_rows"))
-    tagged, _ = with_buckets(counts, [group, value])
-    sizes = sorted((r["_rl_bucket"], r[group], r["_n"]) for r in
-                   tagged.groupBy("_rl_bucket", group).agg(F.sum("_rows").alias("_n")).collect())
-    runs: dict = {}
-    for bucket, g, n in sizes:
-        runs.setdefault(g, []).append((bucket, n))
-    wanted, targets = set(), []
-    for g, parts in runs.items():
-        total = sum(n for _, n in parts)
-        for p in probs:
-            pos = p * (total - 1)
-            lo, hi = math.floor(pos), math.ceil(pos)
-            spots = []
-            for k in (lo, hi):
-                seen = 0
-                for bucket, n in parts:
-                    if k < seen + n:
-                        spots.append((bucket, k - seen + 1))
-                        break
-                    seen += n
-            wanted.update((b, g, r) for b, r in spots)
-            targets.append((g, float(p), total, pos - lo, *spots[0], *spots[1]))
-    if not targets:
-        return spark.createDataFrame([], f"{group} string, p double, q double, n long")
-    gtype = long.schema[group].dataType.simpleString()
-    want_df = spark.createDataFrame(sorted(wanted), f"_rl_bucket int, {group} {gtype}, _r long")
-    local = Window.partitionBy("_rl_bucket", group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    buckets = sorted({b for b, _, _ in wanted})
-    picked = (tagged.filter(F.col("_rl_bucket").isin(buckets))
-              .withColumn("_last", F.sum("_rows").over(local))
-              .join(F.broadcast(want_df), ["_rl_bucket", group])
-              .filter((F.col("_r") <= F.col("_last")) & (F.col("_r") > F.col("_last") - F.col("_rows"))))
-    # One row per (group, p): the number of groups times the number of probabilities.
-    t = spark.createDataFrame(targets, f"{group} {gtype}, p double, n long, frac double, "
-                                       "_b_lo int, _r_lo long, _b_hi int, _r_hi long")
-    lo = picked.select(group, F.col("_rl_bucket").alias("_b_lo"), F.col("_r").alias("_r_lo"),
-                       F.col(value).alias("_v_lo"))
-    hi = picked.select(group, F.col("_rl_bucket").alias("_b_hi"), F.col("_r").alias("_r_hi"),
-                       F.col(value).alias("_v_hi"))
-    out = t.join(lo, [group, "_b_lo", "_r_lo"]).join(hi, [group, "_b_hi", "_r_hi"])
-    q = F.col("_v_lo") + F.col("frac") * (F.col("_v_hi") - F.col("_v_lo"))
-    return out.select(group, "p", q.alias("q"), "n")
+    found: dict = {}
+    # Each gap under search is a group of its own: its name, and which position inside it answers which question.
+    rows = long.select(F.col(group).alias("_g"), F.col(value).alias("_v"))
+    sizes = {r["_g"]: r["n"] for r in rows.groupBy("_g").agg(F.count("*").alias("n")).collect()}
+    asked = {g: {k: [(g, k)] for k in wanted(g, n)} for g, n in sizes.items()}
+    left = sum(sizes.values())
+    while asked and left > sorted_rows:
+        sketch = rows.groupBy("_g").agg(F.count("*").alias("n"), F.percentile_approx(
+            "_v", [i / CUTS for i in range(CUTS + 1)], 10 * CUTS).alias("cuts"))
+        cuts = {}
+        for r in sketch.collect():
+            at = [k / max(r["n"] - 1, 1) * CUTS for k in asked.get(r["_g"], ())]
+            cuts[r["_g"]] = sorted({r["cuts"][min(max(i, 0), CUTS)] for x in at for i in (math.floor(x) - 1, math.ceil(x) + 1)})
+        table = rows.sparkSession.createDataFrame(
+            list(cuts.items()), f"_g {rows.schema['_g'].dataType.simpleString()}, _cuts array<double>")
+        # A value's cell: twice the number of cuts below it, and one more if it is a cut itself.
+        cell = 2 * F.size(F.filter("_cuts", lambda c: c < F.col("_v"))) + F.array_contains("_cuts", F.col("_v")).cast("int")
+        tagged = rows.join(F.broadcast(table), "_g").select("_g", "_v", cell.alias("_cell"))
+        gaps, left = {}, 0
+        before: dict = {}
+        for g, c, n in sorted(map(tuple, tagged.groupBy("_g", "_cell").agg(F.count("*")).collect())):
+            start = before.get(g, 0)
+            before[g] = start + n
+            inside = {k - start: questions for k, questions in asked.get(g, {}).items() if start <= k < start + n}
+            if inside and c % 2:
+                found |= {question: cuts[g][c // 2] for questions in inside.values() for question in questions}
+            elif inside:
+                gaps[g, c] = (len(gaps), inside)
+                left += n
+        asked = dict(gaps.values())
+        if gaps:
+            names = rows.sparkSession.createDataFrame(
+                [(g, c, name) for (g, c), (name, _) in gaps.items()],
+                f"_g {rows.schema['_g'].dataType.simpleString()}, _cell int, _gap int")
+            rows = materialize(tagged.join(F.broadcast(names), ["_g", "_cell"]).select(F.col("_gap").alias("_g"), "_v"), "gaps")
+    places = [(g, k) for g, inside in asked.items() for k in inside]
+    if places:
+        ranked = rows.withColumn("_k", F.row_number().over(Window.partitionBy("_g").orderBy("_v")) - 1)
+        wanted_rows = rows.sparkSession.createDataFrame(places, f"_g {rows.schema['_g'].dataType.simpleString()}, _k int")
+        picked = ranked.join(F.broadcast(wanted_rows), ["_g", "_k"])
+        found |= {question: r["_v"] for r in picked.collect() for question in asked[r["_g"]][r["_k"]]}
+    return found, sizes
 
 
 def approx_quantiles(long: DataFrame, probs: Sequence[float], accuracy: int = 10000,

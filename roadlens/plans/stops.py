@@ -90,7 +90,7 @@ def split_chronological(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_validation_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last 20 % of the chronological training rows flagged as validation."""
     train = chronological(spark, data_dir, []).filter(F.col("split") == "train")
-    return O.validation_tail(train).select(*KEY_COLS, "is_validation")
+    return O.validation_tail(train, CHRONO_ORDER).select(*KEY_COLS, "is_validation")
 
 
 def standard_scaled(rows: DataFrame, columns=STOP_FEATURES, stats_path: str | None = None) -> DataFrame:

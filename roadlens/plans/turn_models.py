@@ -19,7 +19,6 @@ from roadlens.operators import scaling as N
 from roadlens.operators import sequences as Q
 from roadlens.operators import splits as O
 from roadlens.operators import tracks as T
-from roadlens.operators.ordering import with_row_index
 from roadlens.plans.turns import KEY_COLS, labelled_tracks, load_tracks
 from roadlens.schema import ORDER, TRACK_KEYS, TRACK_MEASUREMENTS, TURN_FEATURES
 from roadlens.session import materialize, work_dir
@@ -258,7 +257,7 @@ def training_history(spark: SparkSession, data_dir: str, patience: int = 5, iter
     """
     scaled = _features(spark, data_dir).scaled
     train = scaled.filter(F.col("split") == "train")
-    ranked = O.validation_tail(with_row_index(train, ["frame", *TRACK_KEYS], "_rank"))
+    ranked = O.validation_tail(train, ["frame", *TRACK_KEYS])
     fit_rows = ranked.filter(~F.col("is_validation"))
     valid_rows = ranked.filter(F.col("is_validation"))
     weights = tree_weights(train)

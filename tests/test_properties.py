@@ -258,6 +258,28 @@ def test_exact_quantiles_of_a_mostly_equal_column(spark):
         assert got["a", p] == (pytest.approx(want, abs=1e-12), 1001) and got["b", p] == (3.0, 1)
 
 
+def test_order_statistics_narrow_down_to_few_values(spark):
+    from roadlens.operators import stats
+    rng = np.random.default_rng(8)
+    values = {"even": rng.normal(size=6000), "steps": rng.integers(0, 4, 5000).astype(float),
+              "tail": np.concatenate([np.zeros(4000), rng.exponential(size=30)]), "one": np.array([2.5])}
+    long = spark.createDataFrame([(g, float(v)) for g, vs in values.items() for v in vs], "column string, value double")
+    wanted = {g: {0, len(vs) // 3, len(vs) // 2, len(vs) - 1} for g, vs in values.items()}
+    for sorted_rows in (3, 1_000_000):  # with the smaller one, gaps are searched again and again
+        got, sizes = stats.order_statistics(long, lambda g, _: wanted[g], sorted_rows=sorted_rows)
+        assert sizes == {g: len(vs) for g, vs in values.items()}
+        assert got == {(g, k): np.sort(values[g])[k] for g, places in wanted.items() for k in places}
+
+
+def test_rows_after_the_first_n(spark):
+    from roadlens.operators.ordering import after_first
+    rows = [(i % 7, f"{i:03d}", i) for i in range(100)]
+    table = spark.createDataFrame(rows, "a int, b string, c int").repartition(5)
+    for n in (0, 1, 33, 99, 100, 101):
+        rest = table.withColumn("late", after_first(table, ["a", "b"], n)).filter("late").select("a", "b", "c").collect()
+        assert sorted(map(tuple, rest)) == sorted(rows)[n:]
+
+
 def test_every_feed_row_is_either_judged_or_set_aside(spark, tmp_path):
     from roadlens.streaming import monitor
     cols = monitor.FEED_SCHEMA.fieldNames()
