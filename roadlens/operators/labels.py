@@ -71,8 +71,9 @@ def expand_annotations(book: DataFrame, ids: str = "trackId") -> DataFrame:
     """One row per listed id of each annotation row; spacing never matters, junk items are dropped."""
     items = book.select("*", F.explode(F.split(F.col(ids), ",")).alias("_item")).withColumn(
         "_item", F.regexp_replace("_item", r"^\s+|\s+$", ""))
-    kept = items.filter(F.col("_item").rlike(WHOLE_NUMBER))
-    return kept.withColumn(ids, F.col("_item").cast("long")).drop("_item")
+    # A number too long for an id can name no track.
+    whole = F.when(F.col("_item").rlike(WHOLE_NUMBER), F.col("_item").try_cast("long"))
+    return items.withColumn(ids, whole).filter(F.col(ids).isNotNull()).drop("_item")
 
 
 def merge_intervals(intervals: DataFrame, keys: Sequence[str] = TRACK_KEYS, start: str = "initial_frame",

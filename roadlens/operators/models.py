@@ -100,6 +100,17 @@ def load_model(spark: SparkSession, path: str) -> tuple[PipelineModel, DataFrame
     return model, stats, meta
 
 
+def publish(spark: SparkSession, name: str, path: str) -> None:
+    """Make the model saved at ``path`` the current one of the folder ``name``; earlier ones stay listed."""
+    row = spark.createDataFrame([(path,)], "path string").withColumn("published_at", F.current_timestamp())
+    row.coalesce(1).write.mode("append").parquet(name)
+
+
+def published(spark: SparkSession, name: str) -> str:
+    """The path of the model that was published last under ``name``."""
+    return spark.read.parquet(name).agg(F.max_by("path", "published_at")).first()[0]
+
+
 def iteration_losses(model: PipelineModel, df: DataFrame) -> list[float]:
     """Mean logistic loss after each boosting iteration on ``df``, in one distributed pass.
 

@@ -21,7 +21,7 @@ from roadlens.operators import splits as O
 from roadlens.operators import tracks as T
 from roadlens.plans.turns import KEY_COLS, labelled_tracks, load_tracks
 from roadlens.schema import ORDER, TRACK_KEYS, TRACK_MEASUREMENTS, TURN_FEATURES
-from roadlens.session import materialize, work_dir
+from roadlens.session import work_dir
 from roadlens.sources.tables import read_table
 
 WINDOW_FEATURES = ("xVelocity", "yVelocity", "heading_change")
@@ -123,16 +123,14 @@ def build_turn_dataset(tracks: DataFrame, out_dir: str) -> TurnDataset:
     units = labelled.select(*TRACK_KEYS).distinct()
     split = O.split_exact(units, TRACK_KEYS, 0.2, SEED)
     full = labelled.join(split, list(TRACK_KEYS)).join(files, "recordingId")
-    # The labelled frames are written once, at full precision, and the stored
-    # train and test tables and the report are read from that table.
-    full = materialize(full, "turn_labelled")
     stored = full.withColumns({**{c: F.col(c).cast("float") for c in TRACK_MEASUREMENTS},
                                "frame": F.col("frame").cast("int"), "trackLifetime": F.col("trackLifetime").cast("int")})
     tables, report_path = f"{out_dir}/tables", f"{out_dir}/label_report"
     stored.write.mode("overwrite").partitionBy("split").parquet(tables)
     train_path, test_path = f"{tables}/split=train", f"{tables}/split=test"
     # Label counts per split and file; totals per split or per file are sums of its rows.
-    report = full.groupBy("split", "file_id", "turn_label").agg(F.count(F.lit(1)).cast("long").alias("frames"))
+    written = full.sparkSession.read.parquet(tables)
+    report = written.groupBy("split", "file_id", "turn_label").agg(F.count(F.lit(1)).cast("long").alias("frames"))
     report.write.mode("overwrite").parquet(report_path)
     return TurnDataset(full, train_path, test_path, report_path)
 
@@ -171,12 +169,9 @@ def build_turn_features(spark: SparkSession, ds: TurnDataset, out_dir: str) -> T
     stats = N.fit_robust(unscaled.filter(F.col("split") == "train"), TURN_FEATURES, exact=True)
     stats_path = N.save_stats(stats, f"{out_dir}/robust_stats")
     stats = N.load_stats(spark, stats_path)
-    scaled = N.apply_robust(unscaled, stats, TURN_FEATURES)
-    train_path, test_path = f"{out_dir}/train", f"{out_dir}/test"
-    scaled.filter(F.col("split") == "train").write.mode("overwrite").parquet(train_path)
-    scaled.filter(F.col("split") == "test").write.mode("overwrite").parquet(test_path)
-    stored = spark.read.parquet(train_path).unionByName(spark.read.parquet(test_path))
-    return TurnFeatures(stored, unscaled, stats, stats_path, train_path, test_path)
+    path = f"{out_dir}/scaled"
+    N.apply_robust(unscaled, stats, TURN_FEATURES).write.mode("overwrite").partitionBy("split").parquet(path)
+    return TurnFeatures(spark.read.parquet(path), unscaled, stats, stats_path, f"{path}/split=train", f"{path}/split=test")
 
 
 def _features(spark: SparkSession, data_dir: str) -> TurnFeatures:
@@ -219,6 +214,11 @@ def fit_trees(scaled: DataFrame, iterations: int = 100):
     return ML.fit(ML.boosted_trees("turn_binary", "weight", iterations), data)
 
 
+def save_trees(feats: TurnFeatures, out_dir: str) -> str:
+    """Fit the trees model and save it with the statistics that its features are scaled with."""
+    return ML.save_model(fit_trees(feats.scaled), f"{out_dir}/trees", feats.stats, TURN_FEATURES, {"kind": "frames"})
+
+
 def score_frames(model, rows: DataFrame) -> DataFrame:
     scored = ML.score(model, ML.frame_vectors(rows, TURN_FEATURES))
     return scored.select(*KEY_COLS, F.col("turn_binary").cast("int").alias("label"), "score", "prediction")
