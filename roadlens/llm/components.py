@@ -19,15 +19,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     then does the same for the smaller ones.  The graph shrinks towards one star
     per component, in a number of rounds that grows with the logarithm of the
     longest path.  Every step is a join or an aggregation with one output row per
-    link, so no component is ever gathered in one place.
+    link, so no component is ever gathered in one place.  What is joined is stored first:
+    Spark then splits the links of a node that has very many.
     """
     links, state = _write(edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
                           .distinct())
     while state["links"]:
         both = links.union(links.select("v", "u"))
-        smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        smallest = materialize(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), "smallest")
         large = both.where("v > u").join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        smallest = large.groupBy("u").agg(F.min("v").alias("m"))
+        large = materialize(large, "large")
+        smallest = materialize(large.groupBy("u").agg(F.min("v").alias("m")), "smallest")
         small = large.join(smallest, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         before = state
         links, state = _write(small.union(smallest).distinct())

@@ -155,6 +155,7 @@ def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> Da
         partial(_stretches, passage_words=passage_words), "stretch long, doc_id long, word int, start int, end int"), "stretches")
     first = (stretches.groupBy("stretch").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
              .where("first_doc_id < last_doc_id").drop("last_doc_id"))
+    first = materialize(first, "first-holders")  # so that Spark splits the rows of a very common stretch when it joins them
     again = stretches.join(first, "stretch").where("doc_id > first_doc_id")
     # Sorted per document, stretches that overlap the ones before them belong to the same passage.
     runs = again.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("word", "start", "end", "first_doc_id"))).alias("s"))
