@@ -224,10 +224,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity_percent:
     texts = id_and_text(docs)
     signed = materialize(texts.mapInArrow(partial(_sign, shingle_words=shingle_words), _SIGNED), "signatures")
     same = ["n_shingles", "set_low", "set_high"]
-    copies = (signed.where("n_shingles > 0").groupBy(*same)
-              .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")))
+    copies = materialize(signed.where("n_shingles > 0").groupBy(*same)
+                         .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1").drop("n"), "copied-sets")
     # Only classes with copies are looked up, so that unique documents are not shuffled for them.
-    classes = materialize(signed.select("doc_id", *same).join(copies.where("n > 1").drop("n"), same)
+    classes = materialize(signed.select("doc_id", *same).join(copies, same)
                           .select("doc_id", "first_id").distinct(), "copies")
     firsts = signed.where("n_shingles > 0").join(classes.where("doc_id <> first_id"), "doc_id", "left_anti")
 

@@ -128,6 +128,7 @@ def _copies(texts: DataFrame) -> DataFrame:
     """``doc_id`` of every exact copy, with the first document that has the text."""
     marked = texts.select("doc_id", F.md5(F.col("text").cast("binary")).alias("sum"), F.length("text").alias("size"))
     first = marked.groupBy("sum", "size").agg(F.min("doc_id").alias("first_doc_id"), F.count("*").alias("n")).where("n > 1")
+    first = materialize(first, "copied-texts")
     return marked.join(first, ["sum", "size"]).where("doc_id > first_doc_id").select("doc_id", "first_doc_id").distinct()
 
 
