@@ -19,7 +19,7 @@ PUNCTUATION = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 # The longest stretch of bytes hashed in one go; bounds the memory of a batch.
-_BLOCK = 1 << 22
+_BLOCK = 1 << 19
 
 
 def _powers(base: int, n: int) -> np.ndarray:
