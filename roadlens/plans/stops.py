@@ -4,9 +4,10 @@ scaling and the tumbling-block training table."""
 from __future__ import annotations
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roadlens.functions.columns import finite_or_null
 from roadlens.operators import labels as L
 from roadlens.operators import metrics as M
 from roadlens.operators import models as ML
@@ -14,9 +15,9 @@ from roadlens.operators import scaling as N
 from roadlens.operators import smote as SM
 from roadlens.operators import sequences as Q
 from roadlens.operators import splits as O
-from roadlens.operators.tracks import distinct_frames, nan_as_null
+from roadlens.operators.tracks import distinct_frames, nan_as_null, turn_segments
 from roadlens.plans.turns import DISTINCT_TRACKS_SQL, KEY_COLS, load_tracks
-from roadlens.schema import STOP_FEATURES, TRACK_COLUMNS, TRACK_KEYS, TRACK_MEASUREMENTS
+from roadlens.schema import ORDER, STOP_FEATURES, TRACK_COLUMNS, TRACK_KEYS, TRACK_MEASUREMENTS
 from roadlens.session import work_dir
 from roadlens.sources.tables import read_table
 
@@ -77,6 +78,27 @@ def stop_book_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             .select(*interval, "listed", F.coalesce("frames", F.lit(0)).cast("long").alias("frames"), problem.alias("problem")))
 
 
+def find_stop_episodes(labelled: DataFrame, approach_frames: int = 125) -> DataFrame:
+    """One row per run of labelled frames of a track: its length, lowest speed, and highest speed just before it.
+
+    ``labelled`` holds one row per track and frame.  The look back runs only over tracks with a stop.
+    """
+    track = Window.partitionBy(*TRACK_KEYS)
+    before = track.orderBy(ORDER).rangeBetween(-approach_frames, -1)
+    rows = labelled.withColumn("_stops", F.max(STOP_LABEL).over(track)).filter("_stops = 1")
+    rows = turn_segments(rows.withColumn("_speed", finite_or_null("lonVelocity")), STOP_LABEL, "_run")
+    rows = rows.withColumn("_approach", F.max("_speed").over(before)).filter(F.col(STOP_LABEL) == 1)
+    return rows.groupBy(*TRACK_KEYS, "_run").agg(
+        F.min(ORDER).alias("start_frame"), F.max(ORDER).alias("end_frame"), F.count("*").alias("frames"),
+        F.min("_speed").alias("lowest_speed"), F.min_by("_approach", ORDER).alias("approach_speed")).drop("_run")
+
+
+def stop_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stop before a pedestrian as one event: how long it took, how fast the vehicle came, whether it stood."""
+    tracks = load_tracks(spark, data_dir, ["lonVelocity"])
+    return find_stop_episodes(label_stops(tracks, read_table(spark, data_dir, "stop_book")))
+
+
 def chronological(spark: SparkSession, data_dir: str, columns=TRACK_MEASUREMENTS) -> DataFrame:
     """Distinct frames with split = train for the earliest 80 % by (frame, recordingId, trackId)."""
     return O.split_chronological(load_tracks(spark, data_dir, columns), CHRONO_ORDER)
@@ -196,6 +218,23 @@ SELECT t.recordingId, t.trackId, t.frame,
 FROM track_frames t
 """
 
+STOP_EPISODES_SQL = f"""
+WITH l AS (
+  SELECT DISTINCT ON (recordingId, trackId, frame) s.*, CASE WHEN isfinite(lonVelocity) THEN lonVelocity END AS speed
+  FROM ({STOP_LABEL_BUILD_SQL}) s JOIN track_frames USING (recordingId, trackId, frame)
+), runs AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY recordingId, trackId ORDER BY frame)
+    - ROW_NUMBER() OVER (PARTITION BY recordingId, trackId, stopped_before_pedestrian ORDER BY frame) AS run
+  FROM l
+), e AS (
+  SELECT recordingId, trackId, MIN(frame) AS start_frame, MAX(frame) AS end_frame, COUNT(*) AS frames, MIN(speed) AS lowest_speed
+  FROM runs WHERE stopped_before_pedestrian = 1 GROUP BY recordingId, trackId, run
+)
+SELECT e.*, (SELECT MAX(speed) FROM l WHERE l.recordingId = e.recordingId AND l.trackId = e.trackId
+             AND l.frame BETWEEN e.start_frame - 125 AND e.start_frame - 1) AS approach_speed
+FROM e
+"""
+
 SPLIT_CHRONOLOGICAL_SQL = """
 WITH d AS (SELECT DISTINCT recordingId, trackId, frame FROM track_frames),
 r AS (SELECT *, ROW_NUMBER() OVER (ORDER BY frame, recordingId, trackId) - 1 AS rk, COUNT(*) OVER () AS n FROM d)

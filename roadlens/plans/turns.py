@@ -12,8 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadlens.functions.columns import finite_or_null
 from roadlens.operators import clean as C
 from roadlens.operators import tracks as T
+from roadlens.operators.gaps import fill_gaps
 from roadlens.schema import FEATURE_PRESETS, ORDER, TRACK_KEYS, TRACK_MEASUREMENTS
 from roadlens.sources.tables import read_table
 
@@ -138,6 +140,12 @@ def filter_min_length(spark: SparkSession, data_dir: str, min_frames: int = 10)
     return df.select(*KEY_COLS, F.col("frames").cast("long").alias("frames"))
 
 
+def fill_track_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every track with one row per frame, gaps interpolated, so that ten rows of a window are always ten frames."""
+    tracks = load_tracks(spark, data_dir).withColumns({c: finite_or_null(c) for c in TRACK_MEASUREMENTS})
+    return fill_gaps(tracks, TRACK_MEASUREMENTS)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over views named like the tables.
 
@@ -363,3 +371,38 @@ n AS (SELECT recordingId, trackId, COUNT(*) AS frames FROM t GROUP BY ALL)
 SELECT t.recordingId, t.trackId, t.frame, CAST(n.frames AS BIGINT) AS frames
 FROM t JOIN n USING (recordingId, trackId) WHERE n.frames >= 10
 """
+
+
+def _interpolated(column: str) -> str:
+    """Value at frame f between the present values p at pf and n at nf."""
+    share = f"(f - pf_{column}) / (nf_{column} - pf_{column})"
+    if column != "heading":
+        line = f"p_{column} + (n_{column} - p_{column}) * {share}"
+    else:
+        up = f"((n_{column} - p_{column}) % 360 + 360) % 360"
+        line = f"((p_{column} + (CASE WHEN {up} > 180 THEN {up} - 360 ELSE {up} END) * {share}) % 360 + 360) % 360"
+    return f"CASE WHEN {column} IS NOT NULL THEN {column} ELSE {line} END AS {column}"
+
+
+FILL_TRACK_GAPS_SQL = f"""
+WITH t AS (
+  SELECT DISTINCT ON (recordingId, trackId, frame) recordingId, trackId, frame,
+    {", ".join(f"CASE WHEN isfinite({c}) THEN {c} END AS {c}" for c in TRACK_MEASUREMENTS)}
+  FROM track_frames
+), g AS (
+  SELECT recordingId, trackId, CAST(unnest(frames) AS INTEGER) AS f
+  FROM (SELECT recordingId, trackId, range(MIN(frame), MAX(frame) + 1) AS frames FROM t GROUP BY recordingId, trackId)
+), j AS (
+  SELECT g.*, t.frame IS NOT NULL AS observed, {", ".join(TRACK_MEASUREMENTS)}
+  FROM g LEFT JOIN t ON t.recordingId = g.recordingId AND t.trackId = g.trackId AND t.frame = g.f
+), w AS (
+  SELECT *, {", ".join(
+      f"LAST_VALUE({c} IGNORE NULLS) OVER p AS p_{c}, FIRST_VALUE({c} IGNORE NULLS) OVER n AS n_{c}, "
+      f"MAX(CASE WHEN {c} IS NOT NULL THEN f END) OVER p AS pf_{c}, MIN(CASE WHEN {c} IS NOT NULL THEN f END) OVER n AS nf_{c}"
+      for c in TRACK_MEASUREMENTS)}
+  FROM j
+  WINDOW p AS (PARTITION BY recordingId, trackId ORDER BY f ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+         n AS (PARTITION BY recordingId, trackId ORDER BY f ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+)
+SELECT recordingId, trackId, f AS frame, observed, {", ".join(map(_interpolated, TRACK_MEASUREMENTS))} FROM w
+"""

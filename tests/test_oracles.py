@@ -7,12 +7,12 @@ import os
 
 import pytest
 
-from roadlens.plans import cleaning, evaluation, highway, profiles, stops, turns
+from roadlens.plans import cleaning, encounters, evaluation, highway, profiles, stops, turns
 from roadlens.streaming import quality_trend
 from tests.compare import assert_same
 from tests.conftest import data_root
 
-MODULES = (turns, profiles, cleaning, highway, stops, evaluation, quality_trend)
+MODULES = (turns, profiles, cleaning, highway, stops, evaluation, encounters, quality_trend)
 CASES = [(m, name[:-4].lower()) for m in MODULES for name in dir(m)
          if name.endswith("_SQL") and name.isupper() and hasattr(m, name[:-4].lower())]
 
