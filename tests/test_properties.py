@@ -301,3 +301,17 @@ def test_every_feed_row_is_either_judged_or_set_aside(spark, tmp_path):
     assert (refused.frame, refused.reason, refused.arrived_at.minute) == (2, "repeat", 0)
     aside = monitor.read_output(spark, paths, "unparsed", "x int").collect()
     assert len(aside) == 5 and {"fast", "1.5"} == {r.total_velocity for r in aside}
+
+
+def test_tasks_of_tracks_keep_their_size_when_the_table_grows(spark):
+    from roadlens.operators import tracks
+    from roadlens.schema import TRACK_KEYS
+    rows = spark.range(6000).selectExpr("1 AS recordingId", "id % 300 AS trackId", "CAST(id AS int) AS frame")
+    both = rows.union(rows)
+    cores = spark.sparkContext.defaultParallelism
+    for times in (2, 8):
+        spread = tracks.distinct_frames(both, rows=tracks.ROWS_PER_TASK * cores * times)
+        assert spread.rdd.getNumPartitions() == cores * times
+        assert spread.count() == 6000
+        parts = spread.withColumn("part", F.spark_partition_id()).select(*TRACK_KEYS, "part").distinct()
+        assert parts.count() == 300
