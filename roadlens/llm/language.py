@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import lru_cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.llm.batches import id_and_text, text_slices
-from roadlens.llm.labels import held_out, sample
+from roadlens.llm.labels import held_out
+from roadlens.operators.stats import exact_quantiles
 from roadlens.session import materialize
 
 ORDER = 4
@@ -30,9 +31,8 @@ UNDETERMINED = "und"
 MODEL_BYTES = 128 << 20
 # The probability of a character that no language has.
 UNSEEN = 1 / 65536
-# Documents on which confidence and rejection are calibrated: one in so many, up to a limit.  No model learns from them.
-CALIBRATION_SHARE = 10
-CALIBRATION_DOCS = 1000
+# Texts that a language needs for a rejection limit of its own.
+LIMIT_TEXTS = 10
 # A text is rejected if it needs more bits than all but this share of its language's texts.
 REJECTED_SHARE = 0.001
 
@@ -245,45 +245,62 @@ class LanguageModel:
         return (spelled.join(known, "gram", "left").groupBy("row", "doc_id").agg(F.array(*sums).alias("sums"), F.sum("n").alias("length"))
                 .select("doc_id", F.when(F.col("length") > 0, F.transform("sums", lambda x: -x / F.col("length"))).alias("entropy")))
 
-    def calibrate(self, texts: DataFrame) -> None:
-        """Set the sharpness at which confidence fits ``lang`` best, and the rejection limit of each language."""
-        rows = self.cross_entropy(texts).where("entropy is not null").join(texts.select("doc_id", "lang"), "doc_id").toArrow()
-        if not len(rows):
+    def calibrate(self, judged: DataFrame) -> None:
+        """Set the sharpness at which confidence fits the true language best, and the rejection limit of each language.
+
+        ``judged`` has the ``place`` of the true language and the ``entropy`` of texts that the judging model has not seen.
+        """
+        rows = materialize(judged.where("entropy is not null").select("place", "entropy", F.get("entropy", F.col("place")).alias("own")), "judged")
+        least = F.array_min("entropy")
+
+        def loss(sharpness: float) -> Column:
+            odds = F.aggregate("entropy", F.lit(0.0), lambda total, x: total + F.exp((least - x) * sharpness))
+            return -F.avg(F.log(F.greatest(F.exp((least - F.col("own")) * sharpness) / odds, F.lit(1e-9)))) + 1e-4 * sharpness
+
+        choices = [2.0 ** k for k in range(-2, 8)]
+        losses = rows.agg(*map(loss, choices)).first()
+        if losses[0] is None:
             return
-        entropy = np.array(rows["entropy"].to_pylist())
-        true = np.array([self.languages.index(x) for x in rows["lang"].to_pylist()])
-        own = entropy[np.arange(len(true)), true]
+        self.sharpness = min(zip(losses, choices))[1]
+        limits = {q.place: q.q for q in exact_quantiles(rows, [1 - REJECTED_SHARE], "place", "own").collect() if q.n >= LIMIT_TEXTS}
+        self.limits = np.array([limits.get(k, np.inf) for k in range(len(self.languages))])
 
-        def loss(sharpness: float) -> float:
-            p = np.exp(-sharpness * (entropy - entropy.min(axis=1, keepdims=True)))
-            return -np.log(np.maximum(p[np.arange(len(true)), true] / p.sum(axis=1), 1e-9)).mean() + 1e-4 * sharpness
 
-        self.sharpness = min((2.0 ** k for k in range(-2, 8)), key=loss)
-        self.limits = np.array([np.quantile(own[true == k], 1 - REJECTED_SHARE) if (true == k).any() else np.inf
-                                for k in range(len(self.languages))])
+def _fit(counts: DataFrame, languages: list[str]) -> LanguageModel:
+    """The model of counted character sequences, in memory if it is small."""
+    model = LanguageModel(languages, log_probabilities(counts, languages))
+    if model.table.count() * (8 + 4 * len(languages)) <= MODEL_BYTES:
+        model.lookup = Lookup.load(model.table, len(languages))
+    return model
 
 
 def train_language_model(labelled: DataFrame) -> LanguageModel:
-    """Learn from the character sequences of all texts with a ``lang`` but a bounded sample, on which the model is calibrated.
+    """Learn from the character sequences of all texts with a ``lang``, and calibrate the model on all of them.
 
+    For calibration the texts are halved, and each half is judged by a model of the other one; equal texts share a half.
     Repeated rows count as often as they occur.  Of languages that explain a text equally well, the first by name is predicted.
     """
-    labelled = labelled.where("lang is not null and text is not null").select("doc_id", "lang", "text")
-    ids = materialize(labelled.select("doc_id", "lang"), "labelled-ids")
-    # A language with few texts keeps them all to be learnt from.
-    common = ids.groupBy("lang").count().where(F.col("count") >= CALIBRATION_SHARE).select("lang")
-    ids = materialize(ids.join(common, "lang").select("doc_id"), "calibration-pool")
-    chosen = F.broadcast(materialize(sample(ids, min(CALIBRATION_DOCS, ids.count() // CALIBRATION_SHARE)).distinct(), "calibration-ids"))
-    counts = materialize(labelled.join(chosen, "doc_id", "left_anti").select("lang", "text").mapInArrow(_count, "lang string, gram long, n long")
-                         .groupBy("lang", "gram").agg(F.sum("n").alias("n")), "sequences")
-    model = LanguageModel(sorted(r.lang for r in counts.select("lang").distinct().collect()))
-    if not model.languages:
-        return model
-    model.table = log_probabilities(counts, model.languages)
-    if model.table.count() * (8 + 4 * len(model.languages)) <= MODEL_BYTES:
-        model.lookup = Lookup.load(model.table, len(model.languages))
-    known = F.col("lang").isin(model.languages)
-    model.calibrate(materialize(labelled.join(chosen, "doc_id").where(known), "calibration"))
+    half = F.pmod(F.xxhash64("text"), F.lit(2)).cast("string")
+    labelled = labelled.where("lang is not null and text is not null").select("lang", "text", half.alias("half"))
+    counts = materialize(labelled.select(F.concat("half", "lang").alias("lang"), "text").mapInArrow(_count, "lang string, gram long, n long")
+                         .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+                         .select(F.substring("lang", 1, 1).alias("half"), F.expr("substring(lang, 2)").alias("lang"), "gram", "n"), "sequences")
+    seen = {(r.half, r.lang) for r in counts.select("half", "lang").distinct().collect()}
+    languages = sorted({lang for _, lang in seen})
+    if not languages:
+        return LanguageModel(languages)
+    place = F.array_position(F.array(*map(F.lit, languages)), F.col("lang")) - 1
+    judged = []
+    for half, other in (("0", "1"), ("1", "0")):
+        known = [lang for part, lang in sorted(seen) if part == other]
+        if known:
+            # The language takes the place of the id, so the results need no join with the texts.
+            unseen = labelled.where((F.col("half") == half) & F.col("lang").isin(known)).select(place.alias("doc_id"), "text")
+            entropy = _fit(counts.where(F.col("half") == other), languages).cross_entropy(unseen)
+            judged.append(entropy.select(F.col("doc_id").cast("int").alias("place"), "entropy"))
+    model = _fit(counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")), languages)
+    if judged:
+        model.calibrate(reduce(DataFrame.unionByName, judged))
     return model
 
 

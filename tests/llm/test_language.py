@@ -81,3 +81,15 @@ def test_probabilities_after_a_context_add_up_to_one_at_most(model):
             for k, log in enumerate(lookup.log_probabilities(np.array([value], dtype=np.uint64))[0]):
                 sums[k] += math.exp(log)
         assert all(0.5 < total <= 1 + 1e-6 for total in sums), (context, sums)
+
+
+def test_every_text_takes_part_in_learning_and_in_calibration(spark, monkeypatch):
+    """Made-up texts: each has a letter of its own, and there are more of them than a small sample would hold."""
+    rows = [(i, f"{chr(0x4E00 + i)} the cat sat on the mat" if i % 2 else f"{chr(0x4E00 + i)} le chat est la", "ab"[i % 2]) for i in range(1400)]
+    judged = []
+    calibrate = language.LanguageModel.calibrate
+    monkeypatch.setattr(language.LanguageModel, "calibrate", lambda self, texts: (judged.append(texts.count()), calibrate(self, texts)))
+    model = language.train_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert judged == [1400] and np.isfinite(model.limits).all()
+    known = model.lookup.keys[1]
+    assert all(0x4E00 + i in known for i in range(1400))
