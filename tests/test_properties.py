@@ -271,6 +271,15 @@ def test_order_statistics_narrow_down_to_few_values(spark):
         assert got == {(g, k): np.sort(values[g])[k] for g, places in wanted.items() for k in places}
 
 
+def test_cells_of_values_between_and_on_cuts(spark):
+    from roadlens.operators.stats import _cell
+    cuts = {"many": [-1.0, 0.0, 2.5, math.nan], "few": [0.0]}
+    cells = {"many": {-2.0: 0, -1.0: 1, -0.5: 2, -0.0: 3, 2.0: 4, 2.5: 5, math.inf: 6, math.nan: 7}, "few": {-3.0: 0, 0.0: 1, 9.0: 2}}
+    rows = [(g, v, cuts[g], want) for g, by_value in cells.items() for v, want in by_value.items()]
+    table = spark.createDataFrame(rows, "g string, v double, cuts array<double>, want int").repartition(3)
+    assert [r for r in table.withColumn("cell", _cell("v", "cuts", 4)).collect() if r.cell != r.want] == []
+
+
 def test_rows_after_the_first_n(spark):
     from roadlens.operators.ordering import after_first
     rows = [(i % 7, f"{i:03d}", i) for i in range(100)]
