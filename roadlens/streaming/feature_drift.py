@@ -18,13 +18,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.operators.clean import sanitize_nonfinite
+from roadlens.session import materialize
 
 CUTS = 400
 
 
+def round_4(value: F.Column) -> F.Column:
+    """``F.round(value, 4)``, which goes through decimal text, in plain arithmetic where that gives the same number.
+
+    Large values, and those so near the middle between two results that a product may fall on the wrong side, are left to ``F.round``.
+    """
+    scaled = value * 10000
+    clear = (F.abs(value) < 1e5) & (F.abs(F.abs(scaled - F.rint(scaled)) - 0.5) > 1e-6)
+    # Adding 0 turns -0.0 into 0.0.
+    return F.when(clear, F.rint(scaled) / 10000 + F.lit(0.0)).otherwise(F.round(value, 4))
+
+
 def _rounded(df: DataFrame, features: Sequence[str], extra: Sequence[F.Column] = ()) -> DataFrame:
     clean = sanitize_nonfinite(df, features)
-    return clean.select(*extra, *[F.round(c, 4).alias(c) for c in features])
+    return clean.select(*extra, *[round_4(F.col(c)).alias(c) for c in features])
 
 
 def _cuts(stored: DataFrame, features: Sequence[str]) -> dict[str, list[float]]:
@@ -55,7 +67,8 @@ def feature_distance(live: DataFrame, stored: DataFrame, features: Sequence[str]
     The distance is NULL when either side has no value.
     """
     hour = F.timestamp_seconds(F.floor(F.unix_seconds("arrived_at") / 3600) * 3600).alias("hour")
-    past = _rounded(stored, features)
+    # Read twice: for the borders, and for the counts between them.
+    past = materialize(_rounded(stored, features), "stored_features")
     borders = _cuts(past, features)
     now = _bin_counts(_rounded(live, features, [hour]), borders, ["hour"])
     base = _bin_counts(past, borders).filter("bin IS NOT NULL")

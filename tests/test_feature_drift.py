@@ -4,8 +4,9 @@ import datetime
 import math
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from roadlens.streaming.feature_drift import feature_distance
+from roadlens.streaming.feature_drift import feature_distance, round_4
 
 
 def brute_force(live, stored):
@@ -43,3 +44,24 @@ def test_distance_is_within_one_percent_of_the_exact_one(spark):
         assert row.missing == sum(v is None or math.isnan(v) for v in live) / len(live)
         assert (row.distance is None) == (want is None)
         assert want is None or abs(row.distance - want) < 0.01
+
+
+def test_stored_features_are_computed_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+    stored = spark.range(50).select(F.col("id").cast("double").alias("x")).mapInPandas(counted, "x double")
+    live = spark.range(10).select(F.timestamp_seconds(F.lit(0)).alias("arrived_at"), F.col("id").cast("double").alias("x"))
+    [row] = feature_distance(live, stored, ["x"]).collect()
+    assert abs(row.distance - 0.8) < 0.01 and seen.value == 50
+
+
+def test_fast_rounding_equals_the_exact_one(spark):
+    rng = np.random.default_rng(5)
+    values = [None, math.nan, 0.0, -0.0, -0.00001, 0.00005, -0.00005, 1.00005, 2.67545, 99999.99995, 1e5, -1e300, 123456789.12345]
+    values += (rng.normal(size=2000) * 100).tolist() + (rng.integers(-10**6, 10**6, 2000) / 10**5).tolist()
+    rows = spark.createDataFrame([(v,) for v in values], "x double").select(round_4(F.col("x")), F.round("x", 4)).collect()
+    assert [repr(r[0]) for r in rows] == [repr(r[1]) for r in rows]
